@@ -60,5 +60,5 @@ def literal_appearances(matches: DataFrame) -> DataFrame:
         F.struct(F.lit("home").alias("venue"), F.col("home_name").alias("team")),
         F.struct(F.lit("away").alias("venue"), F.col("away_name").alias("team")),
     )
-    return matches.select("match_id", "utc_date", "winner", "full_time_home",
+    return matches.select("match_id", "utc_date", "last_updated", "winner", "full_time_home",
                           "full_time_away", F.inline(sides))

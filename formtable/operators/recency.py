@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 
 def literal_order():
-    """The original report's order: date text newest first, then match id."""
-    return [F.col("utc_date").desc_nulls_last(), F.col("match_id").desc()]
+    """The original report's order: date text newest first, then match id.
+
+    Two versions of one match can share their date text (a pre-match version and
+    the final one); the newer version, by ``last_updated``, ranks first so the
+    numbering is deterministic. Rows still tied are identical copies.
+    """
+    return [F.col("utc_date").desc_nulls_last(), F.col("match_id").desc(),
+            F.col("last_updated").desc_nulls_last()]
 
 
 def kickoff_order():
