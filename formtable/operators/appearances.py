@@ -28,14 +28,15 @@ def _side(venue: str, team_id, team, goals_for, goals_against, win_code, loss_co
     )
 
 
-def team_appearances(current: DataFrame) -> DataFrame:
+def team_appearances(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Two rows per played match, keyed by team id, with the team's own goals.
 
     Input: current match rows (``match_id, competition_id, season_id, utc_date,
     home_id, home_name, away_id, away_name, winner, full_time_home,
     full_time_away``). A match is played when it has an exact winner code and
     both full-time goals; status is not used. A side with no team id gives no
-    row. ``outcome`` is W, D or L from the winner code alone.
+    row. ``outcome`` is W, D or L from the winner code alone. Columns named in
+    ``carry`` are passed through after ``season_id``.
     """
     played = current.where(has_known_result("winner", "full_time_home", "full_time_away"))
     sides = F.array(
@@ -43,7 +44,7 @@ def team_appearances(current: DataFrame) -> DataFrame:
         _side("away", "away_id", "away_name", "full_time_away", "full_time_home", AWAY_WIN, HOME_WIN),
     )
     return (played
-            .select("match_id", "competition_id", "season_id",
+            .select("match_id", "competition_id", "season_id", *carry,
                     parse_kickoff("utc_date").alias("kickoff"), F.inline(sides))
             .where(F.col("team_id").isNotNull()))
 

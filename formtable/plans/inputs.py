@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formtable.functions.results import has_known_result
 from formtable.operators.appearances import literal_appearances, team_appearances
 from formtable.operators.versions import current_versions
 from formtable.sources import tables
@@ -22,3 +23,13 @@ def appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delivered_literal_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two rows per delivered fixtures row, keyed by team name as given."""
     return literal_appearances(tables.fixtures(spark, tables_dir))
+
+
+def played_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current matches with a known result, each match once.
+
+    The matches ``team_appearances`` keeps: an exact winner code and both
+    full-time goals, even when a side has no team id.
+    """
+    return current_matches(spark, tables_dir).where(
+        has_known_result("winner", "full_time_home", "full_time_away"))
