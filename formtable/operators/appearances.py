@@ -49,17 +49,17 @@ def team_appearances(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
             .where(F.col("team_id").isNotNull()))
 
 
-def literal_appearances(matches: DataFrame) -> DataFrame:
+def literal_appearances(matches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Two rows per match row, keyed by team *name* as given, nothing dropped.
 
     The original report's view of a match: the home side keyed by
     ``home_name`` and the away side by ``away_name`` (case and spaces matter,
     null names form one group), with the row's date text, winner and both
-    full-time goals unchanged.
+    full-time goals unchanged. Columns named in ``carry`` are passed through.
     """
     sides = F.array(
         F.struct(F.lit("home").alias("venue"), F.col("home_name").alias("team")),
         F.struct(F.lit("away").alias("venue"), F.col("away_name").alias("team")),
     )
-    return matches.select("match_id", "utc_date", "last_updated", "winner", "full_time_home",
+    return matches.select(*carry, "match_id", "utc_date", "last_updated", "winner", "full_time_home",
                           "full_time_away", F.inline(sides))

@@ -31,17 +31,17 @@ OVERALL_COLUMNS = ["team", "wins", "draws", "losses", "scored", "conceded", "avg
 
 # ---------------------------------------------------------------- literal rules
 
-def literal_ranked(appearances: DataFrame) -> DataFrame:
-    """Literal appearances numbered per (venue, team name), newest date text first."""
-    return number_recent(appearances, ["venue", "team"], literal_order())
+def literal_ranked(appearances: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Literal appearances numbered per (by..., venue, team name), newest date text first."""
+    return number_recent(appearances, list(by or []) + ["venue", "team"], literal_order())
 
 
-def literal_recent(appearances: DataFrame, n: int = 5) -> DataFrame:
-    """The latest ``n`` literal appearances per (venue, team name)."""
-    return latest_n(appearances, ["venue", "team"], literal_order(), n)
+def literal_recent(appearances: DataFrame, n: int = 5, by: list[str] | None = None) -> DataFrame:
+    """The latest ``n`` literal appearances per (by..., venue, team name)."""
+    return latest_n(appearances, list(by or []) + ["venue", "team"], literal_order(), n)
 
 
-def literal_venue_form(recent: DataFrame) -> DataFrame:
+def literal_venue_form(recent: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per (venue, team): wins/draws/losses by winner code, goals as the home side's.
 
     Counts are never null; goal sums and averages skip nulls and are null when
@@ -50,7 +50,7 @@ def literal_venue_form(recent: DataFrame) -> DataFrame:
     """
     own_win = F.when(F.col("venue") == "home", F.lit(HOME_WIN)).otherwise(F.lit(AWAY_WIN))
     own_loss = F.when(F.col("venue") == "home", F.lit(AWAY_WIN)).otherwise(F.lit(HOME_WIN))
-    return (recent.groupBy("venue", "team").agg(
+    return (recent.groupBy(*(by or []), "venue", "team").agg(
         F.count_if(F.col("winner") == own_win).alias("wins"),
         F.count_if(F.col("winner") == F.lit(DRAW)).alias("draws"),
         F.count_if(F.col("winner") == own_loss).alias("losses"),
@@ -61,7 +61,8 @@ def literal_venue_form(recent: DataFrame) -> DataFrame:
     ))
 
 
-def literal_overall_form(venue_form: DataFrame, n: int = 5) -> DataFrame:
+def literal_overall_form(venue_form: DataFrame, n: int = 5,
+                         by: list[str] | None = None) -> DataFrame:
     """The original combined ranking from literal venue rows of both venues.
 
     Each venue row gets its own percentage first; rows merge only when a team's
@@ -69,7 +70,7 @@ def literal_overall_form(venue_form: DataFrame, n: int = 5) -> DataFrame:
     """
     return (venue_form
             .withColumn("pctg", literal_pctg("wins", "draws", n))
-            .groupBy("team", "pctg").agg(
+            .groupBy(*(by or []), "team", "pctg").agg(
                 F.sum("wins").alias("wins"),
                 F.sum("draws").alias("draws"),
                 F.sum("losses").alias("losses"),
@@ -77,7 +78,7 @@ def literal_overall_form(venue_form: DataFrame, n: int = 5) -> DataFrame:
                 F.sum("goals_conceded").alias("conceded"),
                 F.sum("avg_scored").alias("avg_scored"),
                 F.sum("avg_conceded").alias("avg_conceded"))
-            .select(*OVERALL_COLUMNS))
+            .select(*(by or []), *OVERALL_COLUMNS))
 
 
 # -------------------------------------------------------------- corrected rules
