@@ -36,16 +36,19 @@ def team_appearances(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     full_time_away``). A match is played when it has an exact winner code and
     both full-time goals; status is not used. A side with no team id gives no
     row. ``outcome`` is W, D or L from the winner code alone. Columns named in
-    ``carry`` are passed through after ``season_id``.
+    ``carry`` are passed through after ``season_id``. ``kickoff`` is parsed from
+    ``utc_date`` unless the input already has a ``kickoff`` timestamp.
     """
     played = current.where(has_known_result("winner", "full_time_home", "full_time_away"))
     sides = F.array(
         _side("home", "home_id", "home_name", "full_time_home", "full_time_away", HOME_WIN, AWAY_WIN),
         _side("away", "away_id", "away_name", "full_time_away", "full_time_home", AWAY_WIN, HOME_WIN),
     )
+    kickoff = F.col("kickoff") if "kickoff" in current.columns else parse_kickoff("utc_date")
+    season = F.col("season_id") if "season_id" in current.columns else F.lit(None).cast("bigint")
     return (played
-            .select("match_id", "competition_id", "season_id", *carry,
-                    parse_kickoff("utc_date").alias("kickoff"), F.inline(sides))
+            .select("match_id", "competition_id", season.alias("season_id"), *carry,
+                    kickoff.alias("kickoff"), F.inline(sides))
             .where(F.col("team_id").isNotNull()))
 
 

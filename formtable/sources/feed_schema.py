@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    DataType,
     IntegerType,
+    LongType,
     MapType,
     StringType,
     StructField,
@@ -23,9 +25,9 @@ def _struct(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, nullable=True) for name, dtype in fields])
 
 
-def _competition() -> StructType:
+def _competition(ids: DataType) -> StructType:
     return _struct(
-        ("id", IntegerType()),
+        ("id", ids),
         ("name", StringType()),
         ("code", StringType()),
         ("type", StringType()),
@@ -33,9 +35,9 @@ def _competition() -> StructType:
     )
 
 
-def _team() -> StructType:
+def _team(ids: DataType) -> StructType:
     return _struct(
-        ("id", IntegerType()),
+        ("id", ids),
         ("name", StringType()),
         ("shortName", StringType()),
         ("tla", StringType()),
@@ -47,32 +49,37 @@ def _goals() -> StructType:
     return _struct(("home", IntegerType()), ("away", IntegerType()))
 
 
-def match_schema() -> StructType:
-    """One element of a document's ``matches`` array."""
+def match_schema(wide_ids: bool = False) -> StructType:
+    """One element of a document's ``matches`` array.
+
+    Ids are 32-bit as the provider declares them; ``wide_ids`` makes every id
+    64-bit, for documents nested from match records whose ids need it.
+    """
+    ids = LongType() if wide_ids else IntegerType()
     return _struct(
         ("area", _struct(
-            ("id", IntegerType()),
+            ("id", ids),
             ("name", StringType()),
             ("code", StringType()),
             ("flag", StringType()),
         )),
-        ("competition", _competition()),
+        ("competition", _competition(ids)),
         ("season", _struct(
-            ("id", IntegerType()),
+            ("id", ids),
             ("startDate", StringType()),
             ("endDate", StringType()),
             ("currentMatchday", IntegerType()),
             ("winner", StringType()),
         )),
-        ("id", IntegerType()),
+        ("id", ids),
         ("utcDate", StringType()),
         ("status", StringType()),
         ("matchday", IntegerType()),
         ("stage", StringType()),
         ("group", StringType()),
         ("lastUpdated", StringType()),
-        ("homeTeam", _team()),
-        ("awayTeam", _team()),
+        ("homeTeam", _team(ids)),
+        ("awayTeam", _team(ids)),
         ("score", _struct(
             ("winner", StringType()),
             ("duration", StringType()),
@@ -81,7 +88,7 @@ def match_schema() -> StructType:
         )),
         ("odds", _struct(("msg", StringType()))),
         ("referees", ArrayType(_struct(
-            ("id", IntegerType()),
+            ("id", ids),
             ("name", StringType()),
             ("type", StringType()),
             ("nationality", StringType()),
@@ -89,8 +96,8 @@ def match_schema() -> StructType:
     )
 
 
-def feed_schema() -> StructType:
-    """The whole feed document."""
+def feed_schema(wide_ids: bool = False) -> StructType:
+    """The whole feed document (see ``match_schema`` for ``wide_ids``)."""
     return _struct(
         ("filters", MapType(StringType(), StringType())),
         ("resultSet", _struct(
@@ -99,8 +106,8 @@ def feed_schema() -> StructType:
             ("last", StringType()),
             ("played", IntegerType()),
         )),
-        ("competition", _competition()),
-        ("matches", ArrayType(match_schema())),
+        ("competition", _competition(LongType() if wide_ids else IntegerType())),
+        ("matches", ArrayType(match_schema(wide_ids))),
     )
 
 
