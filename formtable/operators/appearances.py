@@ -64,5 +64,7 @@ def literal_appearances(matches: DataFrame, carry: tuple[str, ...] = ()) -> Data
         F.struct(F.lit("home").alias("venue"), F.col("home_name").alias("team")),
         F.struct(F.lit("away").alias("venue"), F.col("away_name").alias("team")),
     )
-    return matches.select(*carry, "match_id", "utc_date", "last_updated", "winner", "full_time_home",
-                          "full_time_away", F.inline(sides))
+    last_updated = (F.col("last_updated") if "last_updated" in matches.columns
+                    else F.lit(None).cast("string"))
+    return matches.select(*carry, "match_id", "utc_date", last_updated.alias("last_updated"),
+                          "winner", "full_time_home", "full_time_away", F.inline(sides))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from formtable.functions.kickoff import kickoff_date, parse_kickoff, utc_literal
 from formtable.functions.results import literal_pctg, normalised_code, points_pctg
 from formtable.operators import form
+from formtable.operators.appearances import literal_appearances
 from formtable.operators.appearances import team_appearances as build_appearances
 from formtable.operators.ranking import top_k, top_k_per_group
 from formtable.plans.inputs import appearances, current_matches, delivered_literal_appearances
@@ -84,6 +85,22 @@ def recent_matches(spark: SparkSession, tables_dir: str, n: int = N) -> DataFram
     return recent.select(*LITERAL_COLUMNS)
 
 
+def literal_venue_forms_of(matches: DataFrame, n: int = N) -> DataFrame:
+    """Both literal venue tables, with a ``venue`` column, from flat match rows."""
+    return form.literal_venue_form(form.literal_recent(literal_appearances(matches), n))
+
+
+def home_form_literal_of(matches: DataFrame, n: int = N) -> DataFrame:
+    """The original home form report over any flat match rows."""
+    vf = literal_venue_forms_of(matches, n)
+    return vf.where(F.col("venue") == "home").select(*form.VENUE_FORM_COLUMNS)
+
+
+def overall_form_of_matches(matches: DataFrame, n: int = N) -> DataFrame:
+    """Corrected overall form over flat, current match rows."""
+    return form.overall_form_of(build_appearances(matches), n)
+
+
 def literal_venue_forms(spark: SparkSession, tables_dir: str, n: int = N) -> DataFrame:
     """Both literal venue tables in one pass, with a ``venue`` column."""
     recent = form.literal_recent(delivered_literal_appearances(spark, tables_dir), n)
