@@ -135,3 +135,22 @@ SELECT fetch_id, requested_at, {_int('m', '$.id')} AS match_id,
   CASE WHEN json_type(m, '$.referees') = 'ARRAY'
        THEN CAST(json_array_length(m, '$.referees') AS INTEGER) END AS n_referees
 FROM e WHERE json_type(m) <> 'NULL'"""
+
+FEED_INGEST_SQL = "WITH " + DECODED_CTE + f""",
+e AS (
+  SELECT fetch_id, requested_at, unnest(json_extract(body, '$.matches[*]')) AS m
+  FROM g WHERE http_status = 200 AND decoded AND json_type(body, '$.matches') = 'ARRAY'),
+x AS (
+  SELECT {_int('m', '$.id')} AS match_id, {_int('m', '$.competition.id')} AS competition_id,
+    {_str('m', '$.utcDate')} AS utc_date, {_str('m', '$.status')} AS status,
+    {_str('m', '$.lastUpdated')} AS last_updated,
+    {_int('m', '$.homeTeam.id')} AS home_id, {_str('m', '$.homeTeam.name')} AS home_team,
+    {_int('m', '$.awayTeam.id')} AS away_id, {_str('m', '$.awayTeam.name')} AS away_team,
+    {_int('m', '$.score.fullTime.home')} AS home_goals,
+    {_int('m', '$.score.fullTime.away')} AS away_goals,
+    {_str('m', '$.score.winner')} AS winner, fetch_id, requested_at
+  FROM e WHERE json_type(m) <> 'NULL')
+SELECT * EXCLUDE (rn, requested_at) FROM (
+  SELECT *, row_number() OVER (PARTITION BY match_id
+    ORDER BY last_updated DESC NULLS LAST, requested_at DESC NULLS LAST, fetch_id DESC) AS rn
+  FROM x WHERE match_id IS NOT NULL) WHERE rn = 1"""
