@@ -284,13 +284,22 @@ def ingest_matches(decoded: DataFrame) -> DataFrame:
 def run_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Decode, quarantine bad bodies, and store the flat matches table by competition.
 
-    Both outputs are full rewrites of their folders, so running the job again,
-    or after a stop, stores the same tables.
+    Bodies are decoded once; the decoded rows are persisted for the two writes
+    and released afterwards. Both outputs are full rewrites of their folders,
+    so running the job again, or after a stop, stores the same tables.
     """
     paths = {"quarantine": f"{out_dir}/quarantine", "matches": f"{out_dir}/matches"}
-    payload_quarantine(spark, tables_dir).write.mode("overwrite").parquet(paths["quarantine"])
-    (ingest_matches(decoded_fetches(spark, tables_dir))
-     .write.mode("overwrite").partitionBy("competition_id").parquet(paths["matches"]))
+    decoded = decoded_fetches(spark, tables_dir).where(
+        F.col("http_status") == OK_STATUS).persist()
+    try:
+        (decoded.withColumn("reason", body_problem()).where(F.col("reason").isNotNull())
+         .select("fetch_id", "competition_id", "requested_at", "reason",
+                 F.coalesce(F.length("payload"), F.lit(0)).alias("body_chars"))
+         .write.mode("overwrite").parquet(paths["quarantine"]))
+        (ingest_matches(decoded)
+         .write.mode("overwrite").partitionBy("competition_id").parquet(paths["matches"]))
+    finally:
+        decoded.unpersist()
     return paths
 
 

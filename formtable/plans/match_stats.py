@@ -130,6 +130,9 @@ def standings_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.when(F.col("outcome") == "W", 3).when(F.col("outcome") == "D", 1)
               .otherwise(0)).alias("day_points"),
         F.sum(F.col("goals_for") - F.col("goals_against")).alias("day_goal_diff"))
+    # One row per team and matchday, read by three branches below: stored once
+    # in the checkpoint folder so the match records are scanned a single time.
+    per_day = per_day.checkpoint()
     by_team = Window.partitionBy(*season, "team_id").orderBy("matchday")
     running = per_day.select(
         *season, "matchday", "team_id",

@@ -77,18 +77,20 @@ def current_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.row_number().over(by_team).alias("rn"),
                      F.last("outcome").over(whole).alias("last_outcome"),
                      (F.col("outcome") == "W").alias("won"))
-    # Consecutive wins share rn minus their rank among the team's wins.
+    # Consecutive wins share rn minus their rank among the team's wins; every
+    # window below is keyed by team_id first, so they share one shuffle.
     wins = Window.partitionBy("team_id", "won").orderBy("rn")
     seq = seq.withColumn("win_run", F.when(F.col("won"), F.col("rn") - F.row_number().over(wins)))
+    seq = seq.withColumn("run_len", F.when(F.col("won"), F.count(F.lit(1)).over(
+        Window.partitionBy("team_id", "win_run"))))
     per_team = seq.groupBy("team_id").agg(
         F.count(F.lit(1)).alias("appearances"),
         F.first("last_outcome").alias("last_outcome"),
         F.max("rn").alias("n"),
         F.max(F.when(F.col("outcome") != F.col("last_outcome"), F.col("rn"))).alias("last_other"),
-        F.max(F.when(F.col("outcome") == "L", F.col("rn"))).alias("last_loss"))
-    runs = (seq.where(F.col("won")).groupBy("team_id", "win_run").agg(F.count(F.lit(1)).alias("len"))
-            .groupBy("team_id").agg(F.max("len").alias("longest_win_run")))
-    return per_team.join(runs, "team_id", "left").select(
+        F.max(F.when(F.col("outcome") == "L", F.col("rn"))).alias("last_loss"),
+        F.max("run_len").alias("longest_win_run"))
+    return per_team.select(
         "team_id", "appearances", "last_outcome",
         (F.col("n") - F.coalesce("last_other", F.lit(0))).cast("bigint").alias("streak_length"),
         (F.col("n") - F.coalesce("last_loss", F.lit(0))).cast("bigint").alias("unbeaten_run"),
@@ -100,7 +102,9 @@ def opponent_strength(spark: SparkSession, tables_dir: str, n: int = N) -> DataF
     app = build_appearances(current_matches(spark, tables_dir), carry=("home_id", "away_id"))
     app = app.withColumn("opponent_id", F.when(F.col("venue") == "home", F.col("away_id"))
                          .otherwise(F.col("home_id")))
-    selected = form.select_recent(app, n)
+    # At most 2n rows per team, read by two branches: stored once in the
+    # checkpoint folder so the match records are scanned a single time.
+    selected = form.select_recent(app, n).checkpoint()
     overall = form.overall_form(selected).select("team_id", "pctg")
     rated = (selected.select("team_id", "opponent_id")
              .join(overall.select(F.col("team_id").alias("opponent_id"),

@@ -24,9 +24,22 @@ def fixtures(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "fixtures")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer partitions.
+
+    Decoding response bodies is CPU-heavy per row; a table stored as few large
+    row groups would otherwise be decoded by one task. A table read from many
+    files already has enough partitions and is left as it is (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def feed_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fetch attempts of competition feeds, with their raw response bodies."""
-    return read_table(spark, base_dir, "feed_fetches")
+    return spread(read_table(spark, base_dir, "feed_fetches"))
 
 
 def teams(spark: SparkSession, base_dir: str) -> DataFrame:
