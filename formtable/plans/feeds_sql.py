@@ -7,6 +7,8 @@ reads as null through ``TRY_CAST``.
 
 from __future__ import annotations
 
+from formtable.plans.reference_sql import kickoff as _kick
+
 DECODED_CTE = r"""f AS (
   SELECT *,
     CASE WHEN payload IS NULL OR regexp_full_match(payload, '\s*') THEN false
@@ -154,3 +156,90 @@ SELECT * EXCLUDE (rn, requested_at) FROM (
   SELECT *, row_number() OVER (PARTITION BY match_id
     ORDER BY last_updated DESC NULLS LAST, requested_at DESC NULLS LAST, fetch_id DESC) AS rn
   FROM x WHERE match_id IS NOT NULL) WHERE rn = 1"""
+
+
+def _elements(where: str) -> str:
+    return f""",
+e AS (
+  SELECT fetch_id, competition_id AS feed_competition, requested_at,
+         unnest(json_extract(body, '$.matches[*]')) AS m
+  FROM chosen {where}),
+x AS (
+  SELECT feed_competition, fetch_id, requested_at,
+    {_int('m', '$.id')} AS match_id, {_str('m', '$.utcDate')} AS utc_date,
+    {_str('m', '$.lastUpdated')} AS last_updated,
+    {_int('m', '$.homeTeam.id')} AS home_id, {_str('m', '$.homeTeam.name')} AS home_name,
+    {_int('m', '$.awayTeam.id')} AS away_id, {_str('m', '$.awayTeam.name')} AS away_name,
+    {_str('m', '$.score.winner')} AS winner,
+    {_int('m', '$.score.fullTime.home')} AS full_time_home,
+    {_int('m', '$.score.fullTime.away')} AS full_time_away,
+    json_type(m) = 'NULL' AS null_element
+  FROM e)"""
+
+
+FEED_FORM_LITERAL_SQL = "WITH " + DECODED_CTE + """,
+chosen AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY competition_id
+                   ORDER BY requested_at DESC, fetch_id DESC) AS rn FROM g WHERE usable)
+  WHERE rn = 1)""" + _elements("") + """,
+lit AS (
+  SELECT feed_competition, 'home' AS venue, home_name AS team, match_id, utc_date, last_updated,
+         winner, full_time_home, full_time_away FROM x
+  UNION ALL
+  SELECT feed_competition, 'away', away_name, match_id, utc_date, last_updated, winner,
+         full_time_home, full_time_away FROM x),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY feed_competition, venue, team
+    ORDER BY utc_date DESC NULLS LAST, match_id DESC, last_updated DESC NULLS LAST) AS recency
+  FROM lit),
+vform AS (
+  SELECT feed_competition, venue, team,
+    count(*) FILTER (WHERE winner = CASE venue WHEN 'home' THEN 'HOME_TEAM' ELSE 'AWAY_TEAM' END) AS wins,
+    count(*) FILTER (WHERE winner = 'DRAW') AS draws,
+    count(*) FILTER (WHERE winner = CASE venue WHEN 'home' THEN 'AWAY_TEAM' ELSE 'HOME_TEAM' END) AS losses,
+    sum(full_time_home) AS gs, sum(full_time_away) AS gc,
+    avg(full_time_home) AS avs, avg(full_time_away) AS avc
+  FROM ranked WHERE recency <= 5 GROUP BY feed_competition, venue, team)
+SELECT CAST(feed_competition AS BIGINT) AS competition_id, team,
+       CAST(sum(wins) AS BIGINT) AS wins, CAST(sum(draws) AS BIGINT) AS draws,
+       CAST(sum(losses) AS BIGINT) AS losses, CAST(sum(gs) AS BIGINT) AS scored,
+       CAST(sum(gc) AS BIGINT) AS conceded, sum(avs) AS avg_scored, sum(avc) AS avg_conceded,
+       pctg
+FROM (SELECT *, (300 * wins + draws) / 15 AS pctg FROM vform)
+GROUP BY feed_competition, team, pctg"""
+
+REFRESH_AND_PUBLISH_SQL = "WITH " + SNAPSHOT_REFRESH_SQL.split("WITH ", 1)[1].rsplit(
+    "SELECT competition_id,", 1)[0].rstrip().rstrip(",") + """,
+picked AS (
+  SELECT CASE WHEN action IN ('fresh', 'kept_stale') THEN c_id ELSE i_id END AS fetch_id
+  FROM d WHERE action <> 'missing'),
+chosen AS (SELECT g.* FROM g JOIN picked USING (fetch_id))""" + _elements("") + f""",
+cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id
+    ORDER BY last_updated DESC NULLS LAST, requested_at DESC NULLS LAST, fetch_id DESC) AS rn
+    FROM x WHERE NOT null_element AND match_id IS NOT NULL) WHERE rn = 1),
+played AS (
+  SELECT * FROM cur WHERE winner IN ('HOME_TEAM', 'AWAY_TEAM', 'DRAW')
+    AND full_time_home IS NOT NULL AND full_time_away IS NOT NULL),
+app AS (
+  SELECT match_id, {_kick('utc_date')} AS kickoff, 'home' AS venue, home_id AS team_id,
+         home_name AS team, full_time_home AS gf, full_time_away AS ga,
+         CASE winner WHEN 'HOME_TEAM' THEN 'W' WHEN 'DRAW' THEN 'D' ELSE 'L' END AS outcome
+  FROM played WHERE home_id IS NOT NULL
+  UNION ALL
+  SELECT match_id, {_kick('utc_date')}, 'away', away_id, away_name, full_time_away,
+         full_time_home,
+         CASE winner WHEN 'AWAY_TEAM' THEN 'W' WHEN 'DRAW' THEN 'D' ELSE 'L' END
+  FROM played WHERE away_id IS NOT NULL),
+sel AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY team_id, venue
+          ORDER BY kickoff DESC NULLS LAST, match_id DESC) AS rk FROM app) WHERE rk <= 5)
+SELECT CAST(team_id AS BIGINT) AS team_id,
+  arg_max(team, (coalesce(kickoff, TIMESTAMPTZ '0001-01-01 00:00:00+00'), match_id))
+    FILTER (WHERE team IS NOT NULL) AS team,
+  count(*) FILTER (WHERE outcome = 'W') AS wins, count(*) FILTER (WHERE outcome = 'D') AS draws,
+  count(*) FILTER (WHERE outcome = 'L') AS losses,
+  CAST(sum(gf) AS BIGINT) AS scored, CAST(sum(ga) AS BIGINT) AS conceded,
+  sum(gf) / count(*) AS avg_scored, sum(ga) / count(*) AS avg_conceded,
+  100 * (3 * count(*) FILTER (WHERE outcome = 'W') + count(*) FILTER (WHERE outcome = 'D'))
+    / (3 * count(*)) AS pctg
+FROM sel GROUP BY team_id"""

@@ -64,3 +64,13 @@ def test_refresh_store_replaces_only_refreshed_competitions(spark, mid_dir, tmp_
     got = {(r[0], r[1]) for r in spark.read.parquet(path)
            .select("competition_id", "snapshot_id").collect()}
     assert got == {(1, 11), (2, 20)}
+
+
+@pytest.mark.parametrize("name,fn,sql", [
+    ("feed_form_literal", feeds.feed_form_literal, S.FEED_FORM_LITERAL_SQL),
+    ("refresh_and_publish", feeds.refresh_and_publish, S.REFRESH_AND_PUBLISH_SQL),
+], ids=["feed_form_literal", "refresh_and_publish"])
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_feed_form_matches_reference_sql(spark, request, which, name, fn, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_same(fn(spark, tables_dir), duck(tables_dir), sql)
