@@ -45,3 +45,10 @@ def utc_literal(moment) -> Column:
     """A timestamp literal for a naive UTC ``datetime``, whatever the session zone."""
     return F.to_timestamp(F.lit(moment.strftime("%Y-%m-%dT%H:%M:%SZ")),
                           "yyyy-MM-dd'T'HH:mm:ssXXX")
+
+
+def wall_clock_as_utc(ts: Column | str) -> Column:
+    """A timestamp without zone read as a UTC wall-clock time, whatever the session zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    text = F.concat(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("Z"))
+    return F.to_timestamp(text, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

@@ -183,10 +183,10 @@ def weekly_form(app: DataFrame, first: dt.datetime, last: dt.datetime, n: int =
     # First weekly instant strictly after the kick-off, last one not after `until`.
     weeks_after = F.floor((F.unix_micros("kickoff") - F.unix_micros(lo))
                           / F.lit(7 * 86_400_000_000)) + 1
-    start = F.greatest(lo, F.timestamp_add("WEEK", F.greatest(weeks_after, F.lit(0)).cast("int"),
-                                           lo))
+    start = F.greatest(lo, lo + F.make_dt_interval(
+        F.greatest(weeks_after, F.lit(0)).cast("int") * F.lit(7)))
     weeks_until = F.floor((F.unix_micros("until") - F.unix_micros(lo)) / F.lit(7 * 86_400_000_000))
-    end = F.least(hi, F.coalesce(F.timestamp_add("WEEK", weeks_until.cast("int"), lo), hi))
+    end = F.least(hi, F.coalesce(lo + F.make_dt_interval(weeks_until.cast("int") * F.lit(7)), hi))
     spans = spans.select("team_id", "outcome", start.alias("s"), end.alias("e"))
     instants = spans.where(F.col("s") <= F.col("e")).select(
         "team_id", "outcome", F.explode(F.sequence("s", "e", week)).alias("week_start"))
