@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtable.functions.kickoff import utc_literal
+from formtable.operators import form
+from formtable.operators.appearances import team_appearances
 from formtable.operators.versions import current_versions
 from formtable.session import new_work_dir
 from formtable.sources import tables
@@ -93,3 +95,32 @@ def fixtures_upsert(spark: SparkSession, tables_dir: str,
     store = new_work_dir(spark, "fixtures-upsert")
     table = run_upsert(spark, tables.fixtures(spark, tables_dir), store, initial_cut, step)
     return read_latest(spark, table).select(*UPSERT_COLUMNS)
+
+
+def run_incremental_form(spark: SparkSession, fixtures: DataFrame, store: str,
+                         step: dt.timedelta = dt.timedelta(days=1), n: int = 5) -> str:
+    """Fold landed rows into stored current matches batch by batch, publishing form each time.
+
+    Batches are periods of ``ingested_at`` of length ``step`` from the first
+    landing day, oldest first, skipping empty ones. After each merge the
+    overall form of the stored matches is written to ``store``/overall_form
+    and the batch is recorded as done; a restarted job resumes with the first
+    batch not recorded, and re-merging a batch cut short leaves the same rows.
+    Returns the path of the published form.
+    """
+    table, progress = f"{store}/current", f"{store}/_progress"
+    published = f"{store}/overall_form"
+    first = fixtures.agg(F.min("ingested_at")).first()[0]
+    if first is None:
+        return published
+    origin = dt.datetime.combine(first.date(), dt.time())
+    done = done_batches(spark, progress)
+    for start in batch_starts(fixtures, origin, step):
+        if start in done:
+            continue
+        merge_latest(spark, landed_between(fixtures, start, start + step), table, "match_id",
+                     newest_first())
+        form.overall_form_of(team_appearances(read_latest(spark, table)), n) \
+            .write.mode("overwrite").parquet(published)
+        record_batch(spark, progress, start)
+    return published

@@ -39,3 +39,34 @@ def test_resume_after_stop_gives_same_table(spark, odd_dir, tmp_path):
     cols = upkeep.UPSERT_COLUMNS
     assert sorted(read_latest(spark, table).select(*cols).collect()) == \
         sorted(read_latest(spark, fresh).select(*cols).collect())
+
+
+def test_incremental_form_equals_full_recomputation(spark, tmp_path):
+    # Made-up versions of four matches landing over five days, one of them late.
+    schema = ("match_id long, competition_id long, season_id long, utc_date string, "
+              "last_updated string, home_id long, home_name string, away_id long, "
+              "away_name string, winner string, full_time_home int, full_time_away int, "
+              "ingested_at timestamp")
+    day = dt.datetime(2024, 3, 1, 12)
+    rows = [
+        (1, 1, 1, "2024-03-01T15:00:00Z", "2024-03-01T14:00:00Z", 1, "A", 2, "B", None, None,
+         None, day),
+        (1, 1, 1, "2024-03-01T15:00:00Z", "2024-03-01T17:00:00Z", 1, "A", 2, "B", "HOME_TEAM",
+         2, 0, day + dt.timedelta(days=1)),
+        (2, 1, 1, "2024-03-02T15:00:00Z", "2024-03-02T17:00:00Z", 2, "B", 3, "C", "DRAW", 1, 1,
+         day + dt.timedelta(days=1)),
+        (3, 1, 1, "2024-03-03T15:00:00Z", "2024-03-03T17:00:00Z", 3, "C", 1, "A", "AWAY_TEAM",
+         0, 3, day + dt.timedelta(days=4)),
+        (1, 1, 1, "2024-03-01T15:00:00Z", "2024-03-01T16:00:00Z", 1, "A", 2, "B", "DRAW", 1, 1,
+         day + dt.timedelta(days=3)),
+    ]
+    fixtures = spark.createDataFrame(rows, schema)
+    store = str(tmp_path / "store")
+    published = upkeep.run_incremental_form(spark, fixtures, store)
+    assert len(upkeep.done_batches(spark, f"{store}/_progress")) == 4
+    full = upkeep.form.overall_form_of(
+        upkeep.team_appearances(upkeep.current_versions(fixtures)), 5)
+    assert sorted(spark.read.parquet(published).collect()) == sorted(full.collect())
+    # A rerun finds every batch done and publishes the same table.
+    upkeep.run_incremental_form(spark, fixtures, store)
+    assert sorted(spark.read.parquet(published).collect()) == sorted(full.collect())
