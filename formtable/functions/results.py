@@ -42,7 +42,7 @@ def points_pctg(wins: Column | str, draws: Column | str, played: Column | str) -
 
 
 def literal_pctg(wins: Column | str, draws: Column | str, n: int) -> Column:
-    """The original script's percentage: (300 * W + D) / (3 * N).
+    """The legacy report's percentage: (300 * W + D) / (3 * N).
 
     The factor 100 applies to wins only and the divisor assumes N matches,
     whatever was played; kept for parity with reports built that way.

@@ -55,7 +55,7 @@ def team_appearances(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
 def literal_appearances(matches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Two rows per match row, keyed by team *name* as given, nothing dropped.
 
-    The original report's view of a match: the home side keyed by
+    The legacy report's view of a match: the home side keyed by
     ``home_name`` and the away side by ``away_name`` (case and spaces matter,
     null names form one group), with the row's date text, winner and both
     full-time goals unchanged. Columns named in ``carry`` are passed through.

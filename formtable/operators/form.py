@@ -2,7 +2,7 @@
 
 Two rule sets produce the same columns:
 
-* **literal** -- the numbers of the original single-league script: teams keyed
+* **literal** -- the numbers of the legacy single-league report: teams keyed
   by name, every delivered row takes a recency slot, "scored" is always the
   home side's goals, the percentage is ``(300 W + D) / (3 N)`` per venue row,
   and the combined table groups by (team, percentage), so a team whose home and
@@ -45,7 +45,7 @@ def literal_venue_form(recent: DataFrame, by: list[str] | None = None) -> DataFr
     """Per (venue, team): wins/draws/losses by winner code, goals as the home side's.
 
     Counts are never null; goal sums and averages skip nulls and are null when
-    every value is null. The away table keeps the original swap: its
+    every value is null. The away table keeps the legacy swap: its
     ``goals_scored`` is the home side's goals.
     """
     own_win = F.when(F.col("venue") == "home", F.lit(HOME_WIN)).otherwise(F.lit(AWAY_WIN))
@@ -63,7 +63,7 @@ def literal_venue_form(recent: DataFrame, by: list[str] | None = None) -> DataFr
 
 def literal_overall_form(venue_form: DataFrame, n: int = 5,
                          by: list[str] | None = None) -> DataFrame:
-    """The original combined ranking from literal venue rows of both venues.
+    """The legacy combined ranking from literal venue rows of both venues.
 
     Each venue row gets its own percentage first; rows merge only when a team's
     two percentages are equal. Merged rows add counts, goals and averages.

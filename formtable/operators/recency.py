@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def literal_order():
-    """The original report's order: date text newest first, then match id.
+    """The legacy report's order: date text newest first, then match id.
 
     Two versions of one match can share their date text (a pre-match version and
     the final one); the newer version, by ``last_updated``, ranks first so the

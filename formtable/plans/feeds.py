@@ -213,7 +213,7 @@ def snapshot_refresh(spark: SparkSession, tables_dir: str, split: dt.datetime =
 # ------------------------------------------------------------------ form from feeds
 
 def feed_form_literal(spark: SparkSession, tables_dir: str, n: int = N) -> DataFrame:
-    """The original combined ranking, per competition, from its latest usable document.
+    """The legacy combined ranking, per competition, from its latest usable document.
 
     Null match elements take part as rows of nulls, as they would in a script
     that explodes the document.

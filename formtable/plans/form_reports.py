@@ -1,6 +1,6 @@
 """Form reports over the fixtures table.
 
-Literal reports reproduce the original single-league script's numbers over
+Literal reports reproduce the legacy single-league report's numbers over
 every delivered row; corrected reports work on current, played matches keyed
 by team id. See ``formtable.operators.form`` for the two rule sets.
 """
@@ -91,7 +91,7 @@ def literal_venue_forms_of(matches: DataFrame, n: int = N) -> DataFrame:
 
 
 def home_form_literal_of(matches: DataFrame, n: int = N) -> DataFrame:
-    """The original home form report over any flat match rows."""
+    """The legacy home form report over any flat match rows."""
     vf = literal_venue_forms_of(matches, n)
     return vf.where(F.col("venue") == "home").select(*form.VENUE_FORM_COLUMNS)
 
@@ -108,31 +108,31 @@ def literal_venue_forms(spark: SparkSession, tables_dir: str, n: int = N) -> Dat
 
 
 def home_form_literal(spark: SparkSession, tables_dir: str, n: int = N) -> DataFrame:
-    """The original home form report, per home team name."""
+    """The legacy home form report, per home team name."""
     vf = literal_venue_forms(spark, tables_dir, n)
     return vf.where(F.col("venue") == "home").select(*form.VENUE_FORM_COLUMNS)
 
 
 def away_form_literal(spark: SparkSession, tables_dir: str, n: int = N) -> DataFrame:
-    """The original away form report, its swapped goal columns kept."""
+    """The legacy away form report, its swapped goal columns kept."""
     vf = literal_venue_forms(spark, tables_dir, n)
     return vf.where(F.col("venue") == "away").select(*form.VENUE_FORM_COLUMNS)
 
 
 def overall_form_literal(spark: SparkSession, tables_dir: str, n: int = N) -> DataFrame:
-    """The original combined ranking, one row per (team, per-venue percentage)."""
+    """The legacy combined ranking, one row per (team, per-venue percentage)."""
     return form.literal_overall_form(literal_venue_forms(spark, tables_dir, n), n)
 
 
 def top_teams_literal(spark: SparkSession, tables_dir: str, n: int = N, k: int = 100) -> DataFrame:
-    """First ``k`` rows of the original combined ranking, best percentage first."""
+    """First ``k`` rows of the legacy combined ranking, best percentage first."""
     ranked = top_k(overall_form_literal(spark, tables_dir, n),
                    [F.col("pctg").desc(), F.col("team").asc_nulls_first()], k)
     return ranked.select("rank", *form.OVERALL_COLUMNS)
 
 
 def literal_split_teams(spark: SparkSession, tables_dir: str, n: int = N) -> DataFrame:
-    """Team names the original ranking lists twice: home and away percentages differ."""
+    """Team names the legacy ranking lists twice: home and away percentages differ."""
     vf = literal_venue_forms(spark, tables_dir, n).withColumn(
         "pctg", literal_pctg("wins", "draws", n))
     per_team = vf.groupBy("team").agg(
