@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formtable.functions.results import AWAY_WIN, DRAW, HOME_WIN, literal_pctg, points_pctg
-from formtable.operators.recency import kickoff_order, latest_n, literal_order, number_recent
+from formtable.operators.recency import (kickoff_order, latest_n, literal_order,
+                                         number_recent_spread)
 
 VENUE_FORM_COLUMNS = ["team", "wins", "draws", "losses", "goals_scored", "goals_conceded",
                       "avg_scored", "avg_conceded"]
@@ -32,8 +33,13 @@ OVERALL_COLUMNS = ["team", "wins", "draws", "losses", "scored", "conceded", "avg
 # ---------------------------------------------------------------- literal rules
 
 def literal_ranked(appearances: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Literal appearances numbered per (by..., venue, team name), newest date text first."""
-    return number_recent(appearances, list(by or []) + ["venue", "team"], literal_order())
+    """Literal appearances numbered per (by..., venue, team name), newest date text first.
+
+    Every row is numbered, and names may be null or shared by many rows, so the
+    numbering is spread over tasks rather than done in one window per name.
+    """
+    return number_recent_spread(appearances, list(by or []) + ["venue", "team"],
+                                literal_order())
 
 
 def literal_recent(appearances: DataFrame, n: int = 5, by: list[str] | None = None) -> DataFrame:

@@ -39,3 +39,35 @@ def latest_n(df: DataFrame, keys: list[str], order: list, n: int, name: str = "r
     if n < 1:
         raise ValueError("n must be at least 1")
     return number_recent(df, keys, order, name).where(F.col(name) <= F.lit(n))
+
+
+def number_recent_spread(df: DataFrame, keys: list[str], order: list,
+                         name: str = "recency") -> DataFrame:
+    """``number_recent`` without sending a whole group to one task.
+
+    Rows are sorted globally by (keys, order) with range partitioning, so a
+    group holding a large share of the rows is split over many tasks. Each row
+    gets its partition id and a position that increases within the partition;
+    a small table of (key, partition) counts gives each partition's offset
+    within its group, and the number is offset plus the row's place in the
+    partition. The tagged rows are checkpointed once (into the session's
+    checkpoint folder) so both uses see the same partitions and positions.
+    Null keys are grouped together, as in a window.
+    """
+    key_cols = [F.col(k).asc_nulls_first() for k in keys]
+    tagged = (df.orderBy(*key_cols, *order)
+              .withColumn("__part", F.spark_partition_id())
+              .withColumn("__pos", F.monotonically_increasing_id())
+              .checkpoint())
+    counts = tagged.groupBy(*keys, "__part").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    o = offsets.select(*[F.col(k).alias(f"__k_{k}") for k in keys],
+                       F.col("__part").alias("__k_part"), "__offset", "__first")
+    cond = [tagged[k].eqNullSafe(o[f"__k_{k}"]) for k in keys] + \
+        [tagged["__part"] == o["__k_part"]]
+    joined = tagged.join(o, cond)
+    number = (F.col("__offset") + F.col("__pos") - F.col("__first") + 1).cast("int")
+    return joined.select(*df.columns, number.alias(name))
