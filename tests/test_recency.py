@@ -23,3 +23,15 @@ def test_spread_numbering_equals_window_on_hot_key(spark):
     parts = got.where(F.col("k").isNull()).select(F.spark_partition_id()).distinct().count()
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert parts > 1
+
+
+def test_progress_before_equals_brute_force_with_hot_time(spark):
+    from formtable.streaming.jobs import progress_before
+
+    # Made-up rows: landing time 5 is shared by a large share of them.
+    rows = [(i, 5 if i % 3 == 0 else i % 50, (i * 37) % 101) for i in range(1200)]
+    df = spark.createDataFrame(rows, "id int, t int, v int")
+    got = {r["id"]: r["progress"] for r in progress_before(df, "t", "v").collect()}
+    for i, t, _ in rows:
+        earlier = [v for _, t2, v in rows if t2 < t]
+        assert got[i] == (max(earlier) if earlier else None)
