@@ -39,6 +39,37 @@ def venue_split(spark: SparkSession, tables_dir: str) -> DataFrame:
                           (F.col("home_wins") / F.col("matches")).cast("double"))
 
 
+def home_advantage_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home advantage per competition and season, with its change from the season before.
+
+    Per (competition, season): played matches, home win, draw and away win
+    shares, and the average home-minus-away goal difference. Seasons of a
+    competition are ordered by their start date (earliest given on its
+    matches; missing starts last, then by season id), and each row carries the
+    previous season's id and the change in home win share and goal difference,
+    to show whether playing at home is worth less than it used to be.
+
+    The aggregate is partial before its shuffle; the window then runs over one
+    row per competition and season, so a hot competition is a handful of rows.
+    """
+    per_season = played_matches(spark, tables_dir).groupBy("competition_id", "season_id").agg(
+        F.min("season_start").alias("season_start"),
+        F.count(F.lit(1)).alias("matches"),
+        F.avg((F.col("winner") == HOME_WIN).cast("double")).alias("home_win_share"),
+        F.avg((F.col("winner") == DRAW).cast("double")).alias("draw_share"),
+        F.avg((F.col("winner") == AWAY_WIN).cast("double")).alias("away_win_share"),
+        F.avg((F.col("full_time_home") - F.col("full_time_away")).cast("double"))
+        .alias("home_goal_diff"))
+    in_order = Window.partitionBy("competition_id").orderBy(
+        F.col("season_start").asc_nulls_last(), F.col("season_id").asc())
+    return (per_season
+            .withColumn("prev_season_id", F.lag("season_id").over(in_order))
+            .withColumn("home_win_share_change",
+                        F.col("home_win_share") - F.lag("home_win_share").over(in_order))
+            .withColumn("home_goal_diff_change",
+                        F.col("home_goal_diff") - F.lag("home_goal_diff").over(in_order)))
+
+
 def goals_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches, goals, average goals, share of 3+ goal matches and the maximum."""
     return played_matches(spark, tables_dir).groupBy("competition_id").agg(

@@ -20,6 +20,21 @@ SELECT competition_id, season_id, count(*) AS matches,
        count(*) FILTER (WHERE winner = 'HOME_TEAM') / count(*) AS home_win_share
 FROM played GROUP BY competition_id, season_id"""
 
+HOME_ADVANTAGE_TREND_SQL = PLAYED + """,
+per_season AS (
+  SELECT competition_id, season_id, min(season_start) AS season_start, count(*) AS matches,
+         avg(CASE WHEN winner = 'HOME_TEAM' THEN 1.0 ELSE 0.0 END)::DOUBLE AS home_win_share,
+         avg(CASE WHEN winner = 'DRAW' THEN 1.0 ELSE 0.0 END)::DOUBLE AS draw_share,
+         avg(CASE WHEN winner = 'AWAY_TEAM' THEN 1.0 ELSE 0.0 END)::DOUBLE AS away_win_share,
+         avg(full_time_home - full_time_away)::DOUBLE AS home_goal_diff
+  FROM played GROUP BY competition_id, season_id)
+SELECT *,
+       lag(season_id) OVER w AS prev_season_id,
+       home_win_share - lag(home_win_share) OVER w AS home_win_share_change,
+       home_goal_diff - lag(home_goal_diff) OVER w AS home_goal_diff_change
+FROM per_season
+WINDOW w AS (PARTITION BY competition_id ORDER BY season_start ASC NULLS LAST, season_id)"""
+
 GOALS_BY_COMPETITION_SQL = PLAYED + """
 SELECT competition_id, count(*) AS matches,
        CAST(sum(full_time_home + full_time_away) AS BIGINT) AS goals,

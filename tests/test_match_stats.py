@@ -13,6 +13,7 @@ from tests.compare import assert_same, duck
 CASES = [
     ("venue_split", M.venue_split, MS.VENUE_SPLIT_SQL),
     ("goals_by_competition", M.goals_by_competition, MS.GOALS_BY_COMPETITION_SQL),
+    ("home_advantage_trend", M.home_advantage_trend, MS.HOME_ADVANTAGE_TREND_SQL),
     ("scoreline_counts", M.scoreline_counts, MS.SCORELINE_COUNTS_SQL),
     ("status_summary", M.status_summary, MS.STATUS_SUMMARY_SQL),
     ("season_form", M.season_form, MS.SEASON_FORM_SQL),
