@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from formtable.functions.kickoff import parse_kickoff
 from formtable.functions.results import AWAY_WIN, DRAW, HOME_WIN
+from formtable.operators.ranking import rank_descending
+from formtable.plans.form_reports import overall_form
 from formtable.plans.inputs import played_matches
 
 START = 1500.0
@@ -93,3 +95,22 @@ def team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = m.select("match_id", parse_kickoff("utc_date").alias("kickoff"), "home_id", "away_id",
                  score.alias("score")).where(F.col("kickoff").isNotNull())
     return ratings_of(m)
+
+
+def form_vs_rating(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Each team's corrected overall form next to its Elo rating, with both ranks.
+
+    Teams with both a form row and a rating are ranked by form percentage and
+    by rating, each descending with ties sharing a rank. ``rank_gap`` is the
+    rating rank minus the form rank: large positive values are teams whose
+    recent form runs ahead of their long-run strength, large negative values
+    teams playing below it. The join is on the unique team id; both ranks are
+    distributed running sums, never a window over all teams.
+    """
+    recent = overall_form(spark, tables_dir, n).select("team_id", "team", "pctg")
+    strength = team_ratings(spark, tables_dir).select("team_id", "rating", "matches")
+    both = recent.join(strength, "team_id")
+    ranked = rank_descending(rank_descending(both, "pctg", "form_rank"), "rating", "rating_rank")
+    return ranked.select("team_id", "team", "pctg", "form_rank", "rating", "rating_rank",
+                         (F.col("rating_rank") - F.col("form_rank")).alias("rank_gap"),
+                         "matches")

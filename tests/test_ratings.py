@@ -43,3 +43,37 @@ def test_components_split_unlinked_teams(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (8, 7)], "a long, b long")
     comps = dict(ratings.team_components(edges).collect())
     assert comps == {1: 1, 2: 1, 3: 1, 7: 7, 8: 7}
+
+
+def test_rank_descending_equals_window_rank(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from formtable.operators.ranking import rank_descending
+
+    # Made-up values: one value held by a third of the rows, other ties, nulls.
+    values = [7.0] * 300 + [float(i % 97) for i in range(600)] + [None] * 25 + [-1.5, 1e9]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v double") \
+        .repartition(13)
+    got = {r.id: r.rank for r in rank_descending(df, "v").collect()}
+    want = {r.id: (r.rank if r.v is not None else None) for r in df.withColumn(
+        "rank", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last()))).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_form_vs_rating_joins_and_ranks(spark, request, which):
+    from formtable.plans import form_reports
+
+    tables_dir = request.getfixturevalue(which)
+    rows = ratings.form_vs_rating(spark, tables_dir).collect()
+    form = {r.team_id: r.pctg for r in form_reports.overall_form(spark, tables_dir).collect()}
+    rated = {r.team_id: (r.rating, r.matches)
+             for r in ratings.team_ratings(spark, tables_dir).collect()}
+    assert sorted(r.team_id for r in rows) == sorted(set(form) & set(rated))
+    for r in rows:
+        assert r.pctg == form[r.team_id]
+        assert (r.rating, r.matches) == rated[r.team_id]
+        assert r.form_rank == 1 + sum(x.pctg > r.pctg for x in rows)
+        assert r.rating_rank == 1 + sum(x.rating > r.rating for x in rows)
+        assert r.rank_gap == r.rating_rank - r.form_rank
