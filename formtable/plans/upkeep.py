@@ -22,6 +22,7 @@ from formtable.session import new_work_dir
 from formtable.sources import tables
 from formtable.sources.latest_table import BUCKETS, merge_latest, read_latest, read_table
 
+BATCH = "batch_number"
 UPSERT_COLUMNS = ["match_id", "last_updated", "status", "winner", "full_time_home",
                   "full_time_away", "ingested_at"]
 
@@ -72,22 +73,49 @@ def run_upsert(spark: SparkSession, fixtures: DataFrame, store: str, initial_cut
     same ``store`` resumes after the last committed batch.
     """
     table, progress = f"{store}/current", f"{store}/_progress"
+    landed = f"{store}/_landed"
     done = done_batches(spark, progress)
-    initial = dt.datetime(1, 1, 1)
+    initial, landed_mark = dt.datetime(1, 1, 1), dt.datetime(1, 1, 2)
     if initial not in done:
         merge_latest(spark, current_versions(fixtures.where(
             F.col("ingested_at") < utc_literal(initial_cut))), table, "match_id",
             newest_first(), buckets)
         record_batch(spark, progress, initial)
-    for start in batch_starts(fixtures, initial_cut, step):
+    if landed_mark not in done:
+        land_in_batches(fixtures, initial_cut, step, landed)
+        record_batch(spark, progress, landed_mark)
+    later = read_table(spark, landed)
+    if later is None or BATCH not in later.columns:
+        return table
+    numbers = sorted(r[0] for r in later.select(BATCH).distinct().collect())
+    for number in numbers:
+        start = initial_cut + step * number
         if start in done:
             continue
-        batch = landed_between(fixtures, start, start + step)
+        batch = later.where(F.col(BATCH) == F.lit(number)).drop(BATCH)
         merge_latest(spark, batch, table, "match_id", newest_first(), buckets)
         record_batch(spark, progress, start)
     return table
 
 
+def land_in_batches(fixtures: DataFrame, first: dt.datetime, step: dt.timedelta,
+                    path: str) -> None:
+    """Write the rows landed from ``first`` on, partitioned by batch number.
+
+    One scan of ``fixtures`` replaces a filtered scan per batch: each merge
+    then reads only its own partition. Rows are range-partitioned on (batch,
+    match_id) before the write, so a batch holding many rows is split over
+    several tasks and each task writes files for few batches.
+    """
+    step_us = int(step.total_seconds() * 1_000_000)
+    origin = utc_literal(first)
+    number = F.floor((F.unix_micros("ingested_at") - F.unix_micros(origin)) / F.lit(step_us))
+    (fixtures.where(F.col("ingested_at") >= origin)
+     .withColumn(BATCH, number.cast("bigint"))
+     .repartitionByRange(F.col(BATCH), F.col("match_id"))
+     .write.mode("overwrite").partitionBy(BATCH).parquet(path))
+
+
 def fixtures_upsert(spark: SparkSession, tables_dir: str,
                     initial_cut: dt.datetime = dt.datetime(2025, 1, 1),
                     step: dt.timedelta = dt.timedelta(weeks=1)) -> DataFrame:
