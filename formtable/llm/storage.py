@@ -26,6 +26,7 @@ def numbered(df: DataFrame, group: list[str], order: list[Column | str], name: s
     Rows are range-partitioned and sorted, so that a group with a large share of
     all rows spans many tasks. A row's number is its place in its partition plus
     what earlier partitions hold of its group. Null group values form one group.
+    Groups must be few enough for a table of them to reach every task.
     """
     placed = stored(df.repartitionByRange(*group, *order)
                     .sortWithinPartitions(*group, *order)
@@ -41,5 +42,5 @@ def numbered(df: DataFrame, group: list[str], order: list[Column | str], name: s
     same = [placed["_part"] == offsets["_p"]]
     same += [placed[g].eqNullSafe(offsets[f"_g{i}"]) for i, g in enumerate(group)]
     # Sorted ranges: the offsets have at most one row per partition and one per group boundary.
-    return (placed.join(offsets, same)
+    return (placed.join(F.broadcast(offsets), same)
             .select(*df.columns, (F.col("_at") + F.col("_offset")).alias(name)))
