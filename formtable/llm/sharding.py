@@ -15,14 +15,17 @@ from formtable.llm.storage import numbered, stored
 from formtable.sources.tables import read_table
 
 TOLERANCE = 0.001  # of a shard's size
+GROUP_TOLERANCE = 0.01  # of a shard's size, to keep equal texts together
+TEXT_DIGITS = 16
 DIGITS = 3  # hexadecimal digits by which a round refines the bins: 4,096 bins for each boundary
 
 
 def find_splitters(keyed: DataFrame, shards: int, tolerance: float = TOLERANCE) -> list[str]:
     """Keys at which the shards after the first begin, for ``keyed(key, size)``.
 
-    ``key`` is a unique string of hexadecimal digits. Each round brings at most
-    ``shards`` times 4,096 counts to the driver.
+    ``key`` is a unique string of hexadecimal digits; the first ``TEXT_DIGITS`` are the
+    same for equal texts. Each round brings at most ``shards`` times 4,096 counts to
+    the driver.
     """
     total = keyed.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     splitters: dict[int, str] = {}
@@ -30,7 +33,7 @@ def find_splitters(keyed: DataFrame, shards: int, tolerance: float = TOLERANCE)
     depth = 0
     while inside and total:
         part = keyed.where(F.substring("key", 1, depth).isin(sorted({p for p, _ in inside.values()})))
-        depth += DIGITS
+        depth = min(depth + DIGITS, TEXT_DIGITS) if depth < TEXT_DIGITS else depth + DIGITS
         bins = (part.groupBy(F.substring("key", 1, depth).alias("bin"))
                 .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).orderBy("bin").collect())
         for i, (prefix, below) in list(inside.items()):
@@ -40,7 +43,8 @@ def find_splitters(keyed: DataFrame, shards: int, tolerance: float = TOLERANCE)
                     break
                 below += b["size"]
             before, after = wanted - below, below + b["size"] - wanted
-            if min(before, after) <= tolerance * total / shards or b["rows"] == 1:
+            near = max(tolerance, GROUP_TOLERANCE) if depth == TEXT_DIGITS else tolerance
+            if min(before, after) <= near * total / shards or b["rows"] == 1:
                 splitters[i] = b["bin"] if before <= after else b["bin"] + "g"  # g comes after every digit
                 del inside[i]
             else:
@@ -54,19 +58,20 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", tex
 
     Shards differ by little more than ``TOLERANCE`` or one document. A document's
     size is the UTF-8 bytes of its text plus 1, or ``size_col``. Equal texts stand
-    next to each other, and only a boundary parts them. Columns of ``docs`` that
-    are already called shard or slot are replaced.
+    next to each other, and a boundary parts them only if they are too many for one
+    side (``GROUP_TOLERANCE``). Columns of ``docs`` that are already called shard or
+    slot are replaced.
     """
-    docs = docs.drop("shard", "slot")
     size = F.col(size_col) if size_col else F.coalesce(F.octet_length(text_col), F.lit(0)) + 1
-    digits = [F.lpad(F.hex(F.xxhash64(c)), 16, "0") for c in (text_col, id_col)]
+    digits = [F.lpad(F.hex(F.xxhash64(c)), TEXT_DIGITS, "0") for c in (text_col, id_col)]
     # The row's number tells rows apart that repeat both; it is stored, so that it stays.
     row = F.lpad(F.hex(F.monotonically_increasing_id()), 16, "0")
-    keyed = stored(docs.withColumns({"_size": size.cast("long"), "_key": F.concat(*digits, row)}), "shard-keys")
-    splitters = find_splitters(keyed.select(F.col("_key").alias("key"), F.col("_size").alias("size")), shards)
-    shard = sum([(F.col("_key") >= s).cast("int") for s in splitters], F.lit(0))
-    placed = numbered(keyed.withColumn("shard", shard), ["shard"], ["_key"], "slot", "shards")
-    return placed.drop("_size", "_key")
+    keyed = stored(docs.select(size.cast("long").alias("size"), F.concat(*digits, row).alias("key"),
+                               F.struct(*docs.drop("shard", "slot").columns).alias("doc")), "shard-keys")
+    splitters = find_splitters(keyed.select("key", "size"), shards)
+    shard = sum([(F.col("key") >= s).cast("int") for s in splitters], F.lit(0))
+    placed = numbered(keyed.select("key", "doc", shard.alias("shard")), ["shard"], ["key"], "slot", "shards")
+    return placed.select("doc.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

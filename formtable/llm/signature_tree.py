@@ -53,17 +53,20 @@ def _possible(left, right, i, j, percent):
     return fits & ((100 + percent) * most >= percent * low)
 
 
-def similar_pairs(a: SignatureTree, b: SignatureTree, percent: int):
+def similar_pairs(a: SignatureTree, b: SignatureTree, percent: int, settled=None):
     """Batches ``(i, j)`` of leaves of ``a`` and ``b`` that the bounds cannot rule out.
 
-    With ``a is b``, each pair comes once, with ``i < j``.
+    With ``a is b``, each pair comes once, with ``i < j``. ``settled(k, i, j)`` tells
+    which pairs of nodes on level ``k`` need no look.
     """
     top = max(len(a.levels), len(b.levels)) - 1
     waiting = [(top, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while waiting:
         k, i, j = waiting.pop()
-        left, right = a.level(k), b.level(k)
-        keep = _possible(left, right, i, j, percent)
+        if settled:
+            needed = ~settled(k, i, j)
+            i, j = i[needed], j[needed]
+        keep = _possible(a.level(k), b.level(k), i, j, percent)
         i, j = i[keep], j[keep]
         if k == 0:
             if a is b:
@@ -86,29 +89,42 @@ def similar_pairs(a: SignatureTree, b: SignatureTree, percent: int):
             waiting.append((k - 1, i[at:at + PAIRS_AT_ONCE], j[at:at + PAIRS_AT_ONCE]))
 
 
-def linked(a: SignatureTree, b: SignatureTree, percent: int) -> list[tuple[int, int]]:
-    """A spanning set of links between similar sets; ``b``'s leaves count on from ``a``'s.
+def _node_groups(group: np.ndarray) -> list[np.ndarray]:
+    """For each level, the group that all leaves of a node belong to, or -1."""
+    levels = [group]
+    while len(levels[-1]) > 1:
+        at = np.arange(0, len(levels[-1]), FAN_OUT)
+        low, high = np.minimum.reduceat(levels[-1], at), np.maximum.reduceat(levels[-1], at)
+        levels.append(np.where(low == high, low, -1))
+    return levels
 
-    A pair that earlier links already connect is not compared again.
+
+def linked(a: SignatureTree, b: SignatureTree, percent: int, known: np.ndarray) -> list[tuple[int, int]]:
+    """Links between similar sets that join the groups of ``known`` as far as all links would.
+
+    ``b``'s leaves count on from ``a``'s; ``known`` has a group number for each leaf.
+    Sets of one group are not compared, nor nodes that hold only one group, so a
+    large group of copies costs about as much as its number of sets.
     """
     shift = 0 if a is b else len(a.sets)
-    parent = list(range(shift + len(b.sets)))
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    links = []
-    for i, j in similar_pairs(a, b, percent):
-        for x, y in zip(i.tolist(), j.tolist()):
-            p, q = root(x), root(y + shift)
-            if p == q:
-                continue
-            s, t = a.sets[x], b.sets[y]
-            both = len(np.intersect1d(s, t, assume_unique=True))
-            if 100 * both >= percent * (len(s) + len(t) - both):
-                parent[q] = p
-                links.append((x, y + shift))
+    group, links, levels = known.copy(), [], [-1]
+
+    def settled(k: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        if levels[0] != len(links):
+            levels[:] = [len(links), _node_groups(group[:len(a.sets)]), _node_groups(group[shift:])]
+        left, right = (own[min(k, len(own) - 1)] for own in levels[1:])
+        return (left[i] == right[j]) & (left[i] >= 0)
+
+    for i, j in similar_pairs(a, b, percent, settled):
+        for at in range(0, len(i), PAIRS_AT_ONCE // 16):
+            x, y = i[at:at + PAIRS_AT_ONCE // 16], j[at:at + PAIRS_AT_ONCE // 16] + shift
+            apart = group[x] != group[y]
+            for x, y in zip(x[apart].tolist(), y[apart].tolist()):
+                if group[x] == group[y]:
+                    continue
+                s, t = a.sets[x], b.sets[y - shift]
+                both = len(np.intersect1d(s, t, assume_unique=True))
+                if 100 * both >= percent * (len(s) + len(t) - both):
+                    group[group == group[y]] = group[x]
+                    links.append((x, y))
     return links
