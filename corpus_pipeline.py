@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from formtable.llm.decontamination import benchmark_leaks
 from formtable.llm.mixing import mix_sources
-from formtable.llm.near_duplicates import near_duplicate_groups
+from formtable.llm.near_duplicates import near_duplicate_groups, row_key
 from formtable.llm.sharding import shard_by_bytes
 from formtable.llm.storage import stored
 from formtable.llm.toxicity import learn_toxicity, toxicity_score
@@ -27,14 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles.
 
-    The document with the least id stays; if rows repeat that id, one of them does.
-    Documents without words or without an id belong to no group and stay.
+    The document with the least id stays, and one of rows that repeat id and text.
+    Documents without words belong to no group and stay.
     """
     groups = near_duplicate_groups(docs, width=5, percent=80)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.unionByName(kept.where("doc_id is null")).select(docs.columns)
+    dropped = groups.where("not is_first").select("row").distinct()
+    rows = docs.select(row_key("doc_id", "text").alias("row"), F.struct("*").alias("doc"))
+    return rows.join(dropped, "row", "left_anti").dropDuplicates(["row"]).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,8 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    _, mixed = mix_sources(docs)
-    return mixed.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    _, mixed = mix_sources(docs.select("doc_id", "text", "source", F.struct("*").alias("doc")))
+    return mixed.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
