@@ -104,10 +104,12 @@ def judge_urls(pages: DataFrame, model: UrlFilter, rules: dict[str, str] = RULES
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``score``, the trees' probability of unwanted.
 
     ``pages`` needs a ``url``. A null or malformed URL has an empty host and path,
-    so that only the trees judge it.
+    so that only the trees judge it. Columns of ``pages`` that already have one of
+    these five names are replaced.
     """
     host, path = host_and_path(F.col("url"))
-    urls = _vectors(with_features(pages), model.suffixes, model.share)
+    own = pages.drop("host", "path", "rule", "verdict", "score").columns
+    urls = _vectors(with_features(pages.select("url", F.struct(*own).alias("page"))), model.suffixes, model.share)
     if model.trees:
         urls = model.trees.transform(urls).withColumn("score", vector_to_array("probability")[1])
     else:
@@ -116,7 +118,8 @@ def judge_urls(pages: DataFrame, model: UrlFilter, rules: dict[str, str] = RULES
         "rule", matching_rule(F.col("host"), F.col("path"), list(rules)))
     named = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()])
     verdict = F.coalesce(named, F.when(F.col("score") > 0.5, "block").otherwise("allow"))
-    return urls.withColumn("verdict", verdict).select(*pages.columns, "host", "path", "rule", "verdict", "score")
+    return urls.withColumn("verdict", verdict).select(
+        "page.*", "host", "path", "rule", "verdict", "score")
 
 
 def shows_little(html: Column) -> Column:
