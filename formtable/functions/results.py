@@ -27,9 +27,14 @@ def has_known_result(winner: Column | str, home_goals: Column | str,
             & _c(away_goals).isNotNull())
 
 
+def trimmed(text: Column | str) -> Column:
+    """Text without white space at either end."""
+    return F.btrim(_c(text), F.lit(" \t\n\x0b\x0c\r"))
+
+
 def normalised_code(code: Column | str) -> Column:
     """A code compared without surrounding white space or letter case."""
-    return F.upper(F.trim(_c(code)))
+    return F.upper(trimmed(code))
 
 
 def points_pctg(wins: Column | str, draws: Column | str, played: Column | str) -> Column:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formtable.session import checkpointed
+
 
 def top_k(df: DataFrame, order: list, k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` (a total order), numbered 1..k."""
@@ -43,9 +45,8 @@ def rank_descending(df: DataFrame, value_col: str, name: str = "rank") -> DataFr
     """
     per_value = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(
         F.count(F.lit(1)).alias("__n"))
-    tagged = (per_value.orderBy(F.col(value_col).desc())
-              .withColumn("__part", F.spark_partition_id())
-              .checkpoint())
+    tagged = checkpointed(per_value.orderBy(F.col(value_col).desc())
+                          .withColumn("__part", F.spark_partition_id()))
     part_total = tagged.groupBy("__part").agg(F.sum("__n").alias("__pn"))
     earlier = part_total.select("__part", F.coalesce(F.sum("__pn").over(
         Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formtable.session import checkpointed
+
 
 def literal_order():
     """The legacy report's order: date text newest first, then match id.
@@ -55,10 +57,9 @@ def number_recent_spread(df: DataFrame, keys: list[str], order: list,
     Null keys are grouped together, as in a window.
     """
     key_cols = [F.col(k).asc_nulls_first() for k in keys]
-    tagged = (df.orderBy(*key_cols, *order)
-              .withColumn("__part", F.spark_partition_id())
-              .withColumn("__pos", F.monotonically_increasing_id())
-              .checkpoint())
+    tagged = checkpointed(df.orderBy(*key_cols, *order)
+                          .withColumn("__part", F.spark_partition_id())
+                          .withColumn("__pos", F.monotonically_increasing_id()))
     counts = tagged.groupBy(*keys, "__part").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
     before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(

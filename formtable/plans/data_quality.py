@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formtable.functions.kickoff import parse_kickoff
-from formtable.functions.results import AWAY_WIN, DRAW, HOME_WIN, RESULT_CODES
+from formtable.functions.results import AWAY_WIN, DRAW, HOME_WIN, RESULT_CODES, trimmed
 from formtable.operators.versions import distinct_versions
 from formtable.plans.inputs import current_matches
 from formtable.session import new_work_dir
@@ -111,24 +111,23 @@ def _named_sides(rows: DataFrame, *extra: str) -> DataFrame:
 def unknown_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team ids named in match records that the team catalogue lacks.
 
-    The catalogue side of the anti join is one id column; Spark broadcasts it
-    only when its measured size is under the broadcast threshold.
+    Appearances are counted per team first, so one row per team meets the catalogue.
     """
     sides = _named_sides(tables.fixtures(spark, tables_dir), "match_id", "last_updated") \
         .where(F.col("team_id").isNotNull())
     catalogue = tables.teams(spark, tables_dir).select("team_id")
-    missing = sides.join(catalogue, "team_id", "left_anti")
     latest = F.when(F.col("name").isNotNull(), F.struct("last_updated", "match_id"))
-    return missing.groupBy("team_id").agg(
+    named = sides.groupBy("team_id").agg(
         F.count(F.lit(1)).alias("appearances"),
         F.max_by("name", latest).alias("last_name"))
+    return named.join(catalogue, "team_id", "left_anti")
 
 
 def team_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trimmed name each team id carried in current match records."""
     sides = _named_sides(current_matches(spark, tables_dir), "match_id", "utc_date") \
         .where(F.col("team_id").isNotNull() & F.col("name").isNotNull())
-    sides = sides.select("team_id", F.trim("name").alias("name"), "match_id",
+    sides = sides.select("team_id", trimmed("name").alias("name"), "match_id",
                          parse_kickoff("utc_date").alias("kickoff"))
     return sides.groupBy("team_id", "name").agg(
         F.count_distinct("match_id").alias("matches"),
@@ -147,14 +146,14 @@ def team_latest_name(spark: SparkSession, tables_dir: str) -> DataFrame:
         "team_id", F.col("name").alias("catalog_name"))
     both = feed.join(catalogue, "team_id", "full")
     same = (F.col("feed_name").isNotNull() & F.col("catalog_name").isNotNull()
-            & (F.lower(F.trim("feed_name")) == F.lower(F.trim("catalog_name"))))
+            & (F.lower(trimmed("feed_name")) == F.lower(trimmed("catalog_name"))))
     return both.select("team_id", "feed_name", "catalog_name", (~same).alias("differs"))
 
 
 def namesake_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names, ignoring case and surrounding spaces, that two or more clubs share."""
     teams = tables.teams(spark, tables_dir).select(
-        F.lower(F.trim("name")).alias("name_key"), "team_id")
+        F.lower(trimmed("name")).alias("name_key"), "team_id")
     grouped = teams.groupBy("name_key").agg(
         F.count_distinct("team_id").alias("n_teams"),
         F.sort_array(F.collect_set("team_id")).alias("team_ids"))

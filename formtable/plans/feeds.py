@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formtable.functions.kickoff import utc_literal
@@ -27,6 +27,7 @@ SPLIT = dt.datetime(2025, 6, 15)
 AS_OF = dt.datetime(2025, 6, 22, 12)
 TTL_DAYS = 7
 N = 5
+DAY_MICROS = 86_400_000_000
 
 
 # ------------------------------------------------------------------ decoding
@@ -86,19 +87,9 @@ def feed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
         null_match_leaves(F.col("doc.matches")).cast("bigint").alias("n_leaves_null"))
 
 
-def flat_elements(docs: DataFrame, keep: tuple[str, ...] = ("fetch_id",),
-                  include_null: bool = False) -> DataFrame:
-    """One row per match element of each ``doc``, with flat match columns.
-
-    Null elements are dropped unless ``include_null``, when they give a row of
-    nulls. Column names follow the flat match records (``home_name`` etc.).
-    """
-    rows = docs.select(*keep, F.explode("doc.matches").alias("m"))
-    if not include_null:
-        rows = rows.where(F.col("m").isNotNull())
-    m = F.col("m")
-    return rows.select(
-        *keep,
+def match_fields(m: Column) -> list[Column]:
+    """Flat columns of a match element, named as in the flat match records (``home_name`` etc.)."""
+    return [
         m["id"].alias("match_id"),
         m["competition"]["id"].alias("competition_id"),
         m["competition"]["code"].alias("competition_code"),
@@ -115,7 +106,20 @@ def flat_elements(docs: DataFrame, keep: tuple[str, ...] = ("fetch_id",),
         m["score"]["winner"].alias("winner"),
         m["score"]["fullTime"]["home"].alias("full_time_home"),
         m["score"]["fullTime"]["away"].alias("full_time_away"),
-        F.when(m["referees"].isNotNull(), F.size(m["referees"])).alias("n_referees"))
+        F.when(m["referees"].isNotNull(), F.size(m["referees"])).alias("n_referees")]
+
+
+def flat_elements(docs: DataFrame, keep: tuple[str, ...] = ("fetch_id",),
+                  include_null: bool = False) -> DataFrame:
+    """One row per match element of each ``doc``, with flat match columns.
+
+    Null elements are dropped unless ``include_null``, when they give a row of
+    nulls.
+    """
+    rows = docs.select(*keep, F.explode("doc.matches").alias("m"))
+    if not include_null:
+        rows = rows.where(F.col("m").isNotNull())
+    return rows.select(*keep, *match_fields(F.col("m")))
 
 
 def matches_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,24 +137,33 @@ def matches_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ health
 
 def fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetch attempts per competition: successes, failure kinds, unusable bodies, gaps."""
-    ff = decoded_fetches(spark, tables_dir)
-    status = F.col("http_status")
-    prev = F.lag("requested_at").over(Window.partitionBy("competition_id").orderBy("requested_at"))
-    gap_days = ((F.unix_micros("requested_at") - F.unix_micros(prev))
-                / F.lit(86_400_000_000)).cast("double")
-    ff = ff.withColumn("gap_days", gap_days)
-    return ff.groupBy("competition_id").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if(status == OK_STATUS).alias("ok"),
-        F.count_if(status.isNull()).alias("timeouts"),
-        F.count_if(status == 429).alias("rate_limited"),
-        F.count_if(status.between(500, 599)).alias("server_errors"),
-        F.count_if(status.isNotNull() & (status != OK_STATUS) & (status != 429)
-                   & ~status.between(500, 599)).alias("other_errors"),
-        F.count_if((status == OK_STATUS) & ~F.col("usable")).alias("unusable"),
+    """Fetch attempts per competition: successes, failure kinds, unusable bodies, gaps.
+
+    Gaps are found within each day, then between days, so that no task holds all
+    fetches of a competition.
+    """
+    status, at = F.col("http_status"), F.unix_micros("requested_at")
+    day = F.floor(at / F.lit(DAY_MICROS)).alias("day")
+    ff = decoded_fetches(spark, tables_dir).select(
+        "competition_id", "requested_at", "http_status", "usable", at.alias("at"), day)
+    earlier = F.lag("at").over(Window.partitionBy("competition_id", "day").orderBy("at"))
+    counts = {
+        "attempts": F.lit(True),
+        "ok": status == OK_STATUS,
+        "timeouts": status.isNull(),
+        "rate_limited": status == 429,
+        "server_errors": status.between(500, 599),
+        "other_errors": (status != OK_STATUS) & (status != 429) & ~status.between(500, 599),
+        "unusable": (status == OK_STATUS) & ~F.col("usable")}
+    daily = ff.withColumn("gap", F.col("at") - earlier).groupBy("competition_id", "day").agg(
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()],
         F.max(F.when(F.col("usable"), F.col("requested_at"))).alias("last_usable_at"),
-        F.coalesce(F.max("gap_days"), F.lit(0.0)).alias("max_gap_days"))
+        F.max("gap").alias("gap"), F.min("at").alias("first"), F.max("at").alias("last"))
+    night = F.col("first") - F.lag("last").over(Window.partitionBy("competition_id").orderBy("day"))
+    return daily.withColumn("gap", F.greatest("gap", night)).groupBy("competition_id").agg(
+        *[F.sum(name).alias(name) for name in counts],
+        F.max("last_usable_at").alias("last_usable_at"),
+        F.coalesce(F.max("gap") / F.lit(DAY_MICROS), F.lit(0.0)).alias("max_gap_days"))
 
 
 # ------------------------------------------------------------------ snapshots
@@ -229,37 +242,42 @@ def feed_form_literal(spark: SparkSession, tables_dir: str, n: int = N) -> DataF
     return overall.withColumnRenamed("feed_competition", "competition_id")
 
 
-def _newest_element_per_match(flat: DataFrame) -> DataFrame:
-    return latest_per_key(flat.where(F.col("match_id").isNotNull()), ["match_id"], [
-        F.col("last_updated").desc_nulls_last(), F.col("requested_at").desc_nulls_last(),
-        F.col("fetch_id").desc()])
+def newest_first(*ties: str) -> list[Column]:
+    """Order of a match's versions: last update, then ``ties``, greatest first."""
+    return [F.col(c).desc_nulls_last() for c in ("last_updated", *ties)]
 
 
-def refresh_and_publish(spark: SparkSession, tables_dir: str, split: dt.datetime = SPLIT,
-                        as_of: dt.datetime = AS_OF, ttl_days: int = TTL_DAYS,
-                        n: int = N) -> DataFrame:
+def run_refresh_and_publish(spark: SparkSession, tables_dir: str, out_dir: str,
+                            split: dt.datetime = SPLIT, as_of: dt.datetime = AS_OF,
+                            ttl_days: int = TTL_DAYS, n: int = N) -> str:
     """Weekly job: refresh snapshots, flatten the chosen documents, publish overall form.
 
-    The refreshed bodies are stored, the chosen matches and the published form
-    are written to stable folders under a run folder, and the result is read
-    back from the published folder. Every write replaces its whole folder, so a
-    run stopped midway and started again publishes the same table.
+    Everything is stored under fixed names in ``out_dir``: the decision, the
+    snapshots and the published form, whose path is returned. Each write replaces
+    what it is about, so a run stopped midway and started again in the same
+    folder publishes the same table.
     """
     current, incoming = _split(spark, tables_dir, split, as_of, keep=("payload", "doc"))
     decision = snapshots.refresh_decision(current, incoming, utc_literal(as_of), ttl_days,
                                           keep=("payload", "doc"))
-    run = new_work_dir(spark, "refresh-and-publish")
-    decision.write.mode("overwrite").parquet(f"{run}/decision")
-    chosen = spark.read.parquet(f"{run}/decision")
-    refresh_store(spark, chosen, run)
+    decision.write.mode("overwrite").parquet(f"{out_dir}/decision")
+    chosen = spark.read.parquet(f"{out_dir}/decision")
+    refresh_store(spark, chosen, out_dir)
     docs = chosen.where(F.col("action") != snapshots.MISSING).select(
-        F.col("snapshot_id").alias("fetch_id"), F.col("fetched_at").alias("requested_at"), "doc")
-    flat = flat_elements(docs, keep=("fetch_id", "requested_at"))
-    matches = _newest_element_per_match(flat)
+        F.col("snapshot_id").alias("fetch_id"), "doc")
+    flat = flat_elements(docs).where(F.col("match_id").isNotNull())
+    matches = latest_per_key(flat, ["match_id"], newest_first("fetch_id"))
     overall = form.overall_form_of(team_appearances(matches), n)
-    published = f"{run}/published/overall_form"
-    overall.write.mode("overwrite").parquet(published)
-    return spark.read.parquet(published)
+    published = f"{out_dir}/overall_form"
+    overall.withColumn("team_id", F.col("team_id").cast("bigint")) \
+        .write.mode("overwrite").parquet(published)
+    return published
+
+
+def refresh_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The form table that the weekly job publishes."""
+    out_dir = new_work_dir(spark, "refresh-and-publish")
+    return spark.read.parquet(run_refresh_and_publish(spark, tables_dir, out_dir))
 
 
 # ------------------------------------------------------------------ ingest
@@ -269,37 +287,51 @@ INGEST_COLUMNS = ["match_id", "competition_id", "utc_date", "status", "last_upda
                   "winner", "fetch_id"]
 
 
-def ingest_matches(decoded: DataFrame) -> DataFrame:
-    """Newest version of each feed match found in successful, decoded bodies."""
-    ok = decoded.where((F.col("http_status") == OK_STATUS) & F.col("decoded"))
-    flat = flat_elements(ok, keep=("fetch_id", "requested_at"))
-    newest = _newest_element_per_match(flat)
-    return newest.select(
+def decoded_rows(fetches: DataFrame) -> DataFrame:
+    """Successful bodies, each decoded once: a row per match element, or one without a match.
+
+    ``reason`` tells why a body cannot be used; such a body has one row.
+    """
+    ok = decode_payloads(fetches.where(F.col("http_status") == OK_STATUS))
+    rows = ok.select("fetch_id", F.col("competition_id").alias("fetched_competition"), "requested_at",
+                     body_problem().alias("reason"),
+                     F.coalesce(F.length("payload"), F.lit(0)).alias("body_chars"),
+                     F.explode_outer("doc.matches").alias("m"))
+    return rows.select("fetch_id", "fetched_competition", "requested_at", "reason", "body_chars",
+                       *match_fields(F.col("m")))
+
+
+def bad_bodies(rows: DataFrame) -> DataFrame:
+    """The unusable bodies among ``decoded_rows``."""
+    return rows.where(F.col("reason").isNotNull()).select(
+        "fetch_id", F.col("fetched_competition").alias("competition_id"), "requested_at", "reason",
+        "body_chars")
+
+
+def feed_matches(rows: DataFrame) -> DataFrame:
+    """The matches among ``decoded_rows``, every version, with the columns that ingest stores."""
+    return rows.where(F.col("match_id").isNotNull()).select(
         "match_id", "competition_id", "utc_date", "status", "last_updated", "home_id",
         F.col("home_name").alias("home_team"), "away_id", F.col("away_name").alias("away_team"),
         F.col("full_time_home").alias("home_goals"), F.col("full_time_away").alias("away_goals"),
-        "winner", "fetch_id")
+        "winner", "fetch_id", "requested_at", "season_id")
 
 
 def run_feed_ingest(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Decode, quarantine bad bodies, and store the flat matches table by competition.
 
-    Bodies are decoded once; the decoded rows are persisted for the two writes
-    and released afterwards. Both outputs are full rewrites of their folders,
-    so running the job again, or after a stop, stores the same tables.
+    The decoded rows are stored once and serve both outputs. All are full rewrites
+    of their folders, so running the job again, or after a stop, stores the same
+    tables.
     """
     paths = {"quarantine": f"{out_dir}/quarantine", "matches": f"{out_dir}/matches"}
-    decoded = decoded_fetches(spark, tables_dir).where(
-        F.col("http_status") == OK_STATUS).persist()
-    try:
-        (decoded.withColumn("reason", body_problem()).where(F.col("reason").isNotNull())
-         .select("fetch_id", "competition_id", "requested_at", "reason",
-                 F.coalesce(F.length("payload"), F.lit(0)).alias("body_chars"))
-         .write.mode("overwrite").parquet(paths["quarantine"]))
-        (ingest_matches(decoded)
-         .write.mode("overwrite").partitionBy("competition_id").parquet(paths["matches"]))
-    finally:
-        decoded.unpersist()
+    decoded_rows(tables.feed_fetches(spark, tables_dir)).write.mode("overwrite") \
+        .parquet(f"{out_dir}/decoded")
+    rows = spark.read.parquet(f"{out_dir}/decoded")
+    bad_bodies(rows).write.mode("overwrite").parquet(paths["quarantine"])
+    newest = latest_per_key(feed_matches(rows), ["match_id"], newest_first("requested_at", "fetch_id"))
+    (newest.select(*INGEST_COLUMNS).hint("rebalance", "competition_id")
+     .write.mode("overwrite").partitionBy("competition_id").parquet(paths["matches"]))
     return paths
 
 

@@ -17,6 +17,7 @@ from formtable.functions.results import (AWAY_WIN, DRAW, HOME_WIN, has_known_res
                                          normalised_code)
 from formtable.operators.appearances import team_appearances as build_appearances
 from formtable.plans.inputs import appearances, current_matches, played_matches
+from formtable.session import checkpointed
 from formtable.sources import tables
 
 REGULAR_SEASON = "REGULAR_SEASON"
@@ -163,7 +164,7 @@ def standings_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.col("goals_for") - F.col("goals_against")).alias("day_goal_diff"))
     # One row per team and matchday, read by three branches below: stored once
     # in the checkpoint folder so the match records are scanned a single time.
-    per_day = per_day.checkpoint()
+    per_day = checkpointed(per_day)
     by_team = Window.partitionBy(*season, "team_id").orderBy("matchday")
     running = per_day.select(
         *season, "matchday", "team_id",

@@ -16,6 +16,8 @@ inherent to the rating and cannot be split further.
 
 from __future__ import annotations
 
+from itertools import count
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from formtable.functions.results import AWAY_WIN, DRAW, HOME_WIN
 from formtable.operators.ranking import rank_descending
 from formtable.plans.form_reports import overall_form
 from formtable.plans.inputs import played_matches
+from formtable.session import checkpointed
 
 START = 1500.0
 K = 20.0
@@ -32,24 +35,24 @@ SCALE = 400.0
 CHECKPOINT_EVERY = 4
 
 
-def team_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def team_components(edges: DataFrame) -> DataFrame:
     """``team_id, component``: each team labelled with the smallest id linked to it.
 
     Each round gives every team the smallest label among itself and its
-    neighbours; it stops when no label changes. Lineage is cut with
+    neighbours, until no label changes. Lineage is cut with
     ``checkpoint()`` every few rounds, into the session's checkpoint folder.
     """
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
     labels = both.select(F.col("src").alias("team_id")).distinct() \
         .withColumn("component", F.col("team_id"))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         offered = both.join(labels.withColumnRenamed("team_id", "src"), "src").select(
             F.col("dst").alias("team_id"), "component")
         updated = labels.unionByName(offered).groupBy("team_id").agg(
             F.min("component").alias("component"))
         if round_no % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint()
+            updated = checkpointed(updated)
         changed = updated.join(labels.withColumnRenamed("component", "before"), "team_id") \
             .where(F.col("component") != F.col("before")).limit(1).count()
         labels = updated

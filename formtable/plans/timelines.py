@@ -23,6 +23,7 @@ from formtable.operators.appearances import team_appearances as build_appearance
 from formtable.operators.ranking import top_k
 from formtable.plans.form_reports import form_as_of_frame
 from formtable.plans.inputs import appearances, current_matches
+from formtable.session import checkpointed
 from formtable.sources import tables
 
 N = 5
@@ -104,7 +105,7 @@ def opponent_strength(spark: SparkSession, tables_dir: str, n: int = N) -> DataF
                          .otherwise(F.col("home_id")))
     # At most 2n rows per team, read by two branches: stored once in the
     # checkpoint folder so the match records are scanned a single time.
-    selected = form.select_recent(app, n).checkpoint()
+    selected = checkpointed(form.select_recent(app, n))
     overall = form.overall_form(selected).select("team_id", "pctg")
     rated = (selected.select("team_id", "opponent_id")
              .join(overall.select(F.col("team_id").alias("opponent_id"),

@@ -2,14 +2,15 @@
 
 Landed match versions are merged in batches of ``ingested_at`` into a table
 holding the newest version of each match (``formtable.sources.latest_table``).
-After each committed batch its start time is appended to a progress table; a
-restarted job skips the batches recorded there and runs the first unfinished
-one again, which the idempotent merge makes safe.
+After each committed batch its start time is appended to a progress table; the
+next run starts again from the last one recorded there, which the idempotent
+merge makes safe.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from formtable.functions.kickoff import utc_literal
 from formtable.operators import form
 from formtable.operators.appearances import team_appearances
-from formtable.operators.versions import current_versions
 from formtable.session import new_work_dir
 from formtable.sources import tables
-from formtable.sources.latest_table import BUCKETS, merge_latest, read_latest, read_table
+from formtable.sources.latest_table import finish_merge, merge_latest, read_latest, read_table
 
 BATCH = "batch_number"
+SEASON = "season_id"  # the stored table is partitioned by it: a week touches few seasons
+INITIAL = dt.datetime(1, 1, 1)  # stands for the initial load among the recorded batches
 UPSERT_COLUMNS = ["match_id", "last_updated", "status", "winner", "full_time_home",
                   "full_time_away", "ingested_at"]
 
@@ -32,12 +34,12 @@ def newest_first() -> list:
     return [F.col("last_updated").desc()]
 
 
-def done_batches(spark: SparkSession, progress_path: str) -> set[dt.datetime]:
-    """Start times of the batches already committed (a bounded list of dates)."""
+def done_batches(spark: SparkSession, progress_path: str) -> list[dt.datetime]:
+    """Start times of the batches already committed, in order (a bounded list of dates)."""
     stored = read_table(spark, progress_path)
     if stored is None:
-        return set()
-    return {r[0] for r in stored.select("batch_start").collect()}
+        return []
+    return sorted({r[0] for r in stored.select("batch_start").collect()})
 
 
 def record_batch(spark: SparkSession, progress_path: str, start: dt.datetime) -> None:
@@ -66,35 +68,30 @@ def landed_between(fixtures: DataFrame, start: dt.datetime, end: dt.datetime) ->
 
 
 def run_upsert(spark: SparkSession, fixtures: DataFrame, store: str, initial_cut: dt.datetime,
-               step: dt.timedelta, buckets: int = BUCKETS) -> str:
+               step: dt.timedelta) -> str:
     """Load rows landed before ``initial_cut``, then merge later rows batch by batch.
 
-    Returns the path of the stored current-matches table. Rerunning with the
-    same ``store`` resumes after the last committed batch.
+    Returns the path of the stored current-matches table. Another run with the
+    same ``store`` starts again from the last committed batch, because more rows
+    of its period may have landed since, and takes all later ones.
     """
     table, progress = f"{store}/current", f"{store}/_progress"
-    landed = f"{store}/_landed"
-    done = done_batches(spark, progress)
-    initial, landed_mark = dt.datetime(1, 1, 1), dt.datetime(1, 1, 2)
-    if initial not in done:
-        merge_latest(spark, current_versions(fixtures.where(
-            F.col("ingested_at") < utc_literal(initial_cut))), table, "match_id",
-            newest_first(), buckets)
-        record_batch(spark, progress, initial)
-    if landed_mark not in done:
-        land_in_batches(fixtures, initial_cut, step, landed)
-        record_batch(spark, progress, landed_mark)
+    finish_merge(spark, table)
+    start = max(done_batches(spark, progress), default=INITIAL)
+    if start == INITIAL:
+        merge_latest(spark, fixtures.where(F.col("ingested_at") < utc_literal(initial_cut)),
+                     table, "match_id", newest_first(), SEASON)
+        record_batch(spark, progress, INITIAL)
+        start = initial_cut
+    landed = f"{store}/_landed/{uuid.uuid4().hex}"
+    land_in_batches(fixtures, start, step, landed)
     later = read_table(spark, landed)
     if later is None or BATCH not in later.columns:
         return table
-    numbers = sorted(r[0] for r in later.select(BATCH).distinct().collect())
-    for number in numbers:
-        start = initial_cut + step * number
-        if start in done:
-            continue
+    for number in sorted(r[0] for r in later.select(BATCH).distinct().collect()):
         batch = later.where(F.col(BATCH) == F.lit(number)).drop(BATCH)
-        merge_latest(spark, batch, table, "match_id", newest_first(), buckets)
-        record_batch(spark, progress, start)
+        merge_latest(spark, batch, table, "match_id", newest_first(), SEASON)
+        record_batch(spark, progress, start + step * number)
     return table
 
 
@@ -103,17 +100,15 @@ def land_in_batches(fixtures: DataFrame, first: dt.datetime, step: dt.timedelta,
     """Write the rows landed from ``first`` on, partitioned by batch number.
 
     One scan of ``fixtures`` replaces a filtered scan per batch: each merge
-    then reads only its own partition. Rows are range-partitioned on (batch,
-    match_id) before the write, so a batch holding many rows is split over
-    several tasks and each task writes files for few batches.
+    then reads only its own partition. A batch with many rows is split over
+    several tasks and files.
     """
     step_us = int(step.total_seconds() * 1_000_000)
     origin = utc_literal(first)
     number = F.floor((F.unix_micros("ingested_at") - F.unix_micros(origin)) / F.lit(step_us))
     (fixtures.where(F.col("ingested_at") >= origin)
-     .withColumn(BATCH, number.cast("bigint"))
-     .repartitionByRange(F.col(BATCH), F.col("match_id"))
-     .write.mode("overwrite").partitionBy(BATCH).parquet(path))
+     .withColumn(BATCH, number.cast("bigint")).hint("rebalance", BATCH)
+     .write.partitionBy(BATCH).parquet(path))
 
 
 def fixtures_upsert(spark: SparkSession, tables_dir: str,
@@ -132,22 +127,24 @@ def run_incremental_form(spark: SparkSession, fixtures: DataFrame, store: str,
     Batches are periods of ``ingested_at`` of length ``step`` from the first
     landing day, oldest first, skipping empty ones. After each merge the
     overall form of the stored matches is written to ``store``/overall_form
-    and the batch is recorded as done; a restarted job resumes with the first
-    batch not recorded, and re-merging a batch cut short leaves the same rows.
-    Returns the path of the published form.
+    and the batch is recorded. Another run starts again from the last recorded
+    batch, because more rows of its period may have landed since; merging rows
+    again changes nothing. Returns the path of the published form.
     """
     table, progress = f"{store}/current", f"{store}/_progress"
     published = f"{store}/overall_form"
-    first = fixtures.agg(F.min("ingested_at")).first()[0]
-    if first is None:
-        return published
-    origin = dt.datetime.combine(first.date(), dt.time())
+    finish_merge(spark, table)
     done = done_batches(spark, progress)
+    if done:
+        origin = done[-1]
+    else:
+        first = fixtures.agg(F.min("ingested_at")).first()[0]
+        if first is None:
+            return published
+        origin = dt.datetime.combine(first.date(), dt.time())
     for start in batch_starts(fixtures, origin, step):
-        if start in done:
-            continue
         merge_latest(spark, landed_between(fixtures, start, start + step), table, "match_id",
-                     newest_first())
+                     newest_first(), SEASON)
         form.overall_form_of(team_appearances(read_latest(spark, table)), n) \
             .write.mode("overwrite").parquet(published)
         record_batch(spark, progress, start)

@@ -8,9 +8,8 @@ A body is decoded with the declared feed schema (``from_json``), tolerantly:
   the partial record and flags it in the corrupt-record column);
 * an empty, blank or truncated body gives no document.
 
-``decoded`` separates the last case from the others: a flagged record counts as
-decoded only when the body is one complete JSON object, which is checked with
-``json_object_keys`` for flagged rows alone, so clean bodies are parsed once.
+``decoded`` separates the last case from the others: a body counts as decoded
+only when it is one complete JSON object with nothing before or after it.
 Everything runs in the JVM; no Python touches a body.
 """
 
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from formtable.functions.results import trimmed
 from formtable.sources.feed_schema import feed_schema, match_schema
 
 CORRUPT = "_corrupt_record"
@@ -35,15 +35,21 @@ def is_blank(payload: Column) -> Column:
     return payload.isNull() | payload.rlike(BLANK)
 
 
+def is_one_object(payload: Column) -> Column:
+    """True when a text is one JSON object: put in brackets, it must be a list of one."""
+    body = trimmed(payload)
+    return (body.startswith("{") & body.endswith("}")
+            & F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1,
+                         F.lit(False)))
+
+
 def decode_payloads(df: DataFrame, payload: str = "payload", out: str = "doc") -> DataFrame:
     """Add ``out`` (the feed document, null when none) and ``decoded`` columns."""
     raw = F.from_json(F.col(payload), _decoding_schema(),
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     with_raw = df.withColumn("__raw", raw)
-    flagged = F.col(f"__raw.{CORRUPT}").isNotNull()
     decoded = (F.when(is_blank(F.col(payload)) | F.col("__raw").isNull(), F.lit(False))
-               .when(flagged, F.json_object_keys(F.col(payload)).isNotNull())
-               .otherwise(F.lit(True)))
+               .otherwise(is_one_object(F.col(payload))))
     doc = F.when(F.col("decoded"), F.struct(*[F.col(f"__raw.{f.name}").alias(f.name)
                                               for f in feed_schema().fields]))
     return (with_raw.withColumn("decoded", decoded)

@@ -74,3 +74,44 @@ def test_refresh_store_replaces_only_refreshed_competitions(spark, mid_dir, tmp_
 def test_feed_form_matches_reference_sql(spark, request, which, name, fn, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same(fn(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_text_after_the_object_is_malformed(spark):
+    # Made-up bodies.
+    bodies = {'{"matches":[]}': None, ' {"matches":[null],\n"x":1}\n': None, '{"matches":[]} xyz': "malformed",
+              '{"matches":[]}{"matches":[]}': "malformed", '{"matches":[]}}': "malformed", '{"matches":[': "malformed",
+              '[{"matches":[]}]': "malformed", '{"matches":[]},{}': "malformed", "{}": "no_matches", " \n": "empty",
+              '{"matches":"x"}': "no_matches", None: "empty"}
+    df = feeds.decode_payloads(spark.createDataFrame([(b,) for b in bodies], "payload string"))
+    got = {r.payload: r.reason for r in df.select("payload", feeds.body_problem().alias("reason")).collect()}
+    assert got == bodies
+
+
+def test_counts_null_leaves(spark):
+    body = '{"matches":[{"id":1,"homeTeam":{"id":5,"name":"A"},"referees":[]}]}'  # made up
+    df = feeds.decode_payloads(spark.createDataFrame([(body,), ('{"matches":[]}',)], "payload string"))
+    full, none = [r[0] for r in df.select(feeds.null_match_leaves(F.col("doc.matches"))).collect()]
+    fields = spark.createDataFrame([], feeds.decode_payloads(df.select("payload")).schema["doc"].dataType)
+    match = fields.schema["matches"].dataType.elementType
+
+    def leaves(kind):
+        return sum(leaves(f.dataType) for f in kind.fields) if hasattr(kind, "fields") else 1
+
+    assert (full, none) == (leaves(match) - 1 - 3, 0)  # without the list of referees and three values
+
+
+def test_weekly_job_stopped_midway_publishes_the_same_table(spark, mid_dir, tmp_path, monkeypatch):
+    whole = sorted(feeds.refresh_and_publish(spark, mid_dir).collect())
+    with monkeypatch.context() as m:
+        m.setattr(feeds.form, "overall_form_of", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            feeds.run_refresh_and_publish(spark, mid_dir, str(tmp_path))
+    for _ in range(2):
+        path = feeds.run_refresh_and_publish(spark, mid_dir, str(tmp_path))
+        assert sorted(spark.read.parquet(path).collect()) == whole
+    assert dict(spark.read.parquet(path).dtypes)["team_id"] == "bigint"
+
+
+def test_equal_updates_fall_to_the_higher_fetch(spark):
+    rows = spark.createDataFrame([(1, "u", 5, 2), (1, "u", 9, 1)], "match_id int, last_updated string, fetch_id int, requested_at int")
+    assert feeds.latest_per_key(rows, ["match_id"], feeds.newest_first("fetch_id")).first().fetch_id == 9

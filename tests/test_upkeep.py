@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from formtable.operators.versions import current_versions
 from formtable.plans import upkeep
 from formtable.plans.upkeep_sql import FIXTURES_UPSERT_SQL
 from formtable.sources import tables
-from formtable.sources.latest_table import read_latest
+from formtable.sources.latest_table import finish_merge, merge_latest, read_latest
 from tests.compare import assert_same, duck
 
 
@@ -23,17 +24,16 @@ def test_resume_after_stop_gives_same_table(spark, odd_dir, tmp_path):
     store = str(tmp_path / "store")
     # Stop after the initial load and two batches: record them as the job would.
     table = f"{store}/current"
-    upkeep.merge_latest(spark, upkeep.current_versions(
-        fixtures.where(fixtures.ingested_at < upkeep.utc_literal(cut))), table, "match_id",
-        upkeep.newest_first())
+    upkeep.merge_latest(spark, fixtures.where(fixtures.ingested_at < upkeep.utc_literal(cut)), table,
+                        "match_id", upkeep.newest_first(), upkeep.SEASON)
     upkeep.record_batch(spark, f"{store}/_progress", dt.datetime(1, 1, 1))
     for start in starts[:2]:
         upkeep.merge_latest(spark, upkeep.landed_between(fixtures, start, start + step), table,
-                            "match_id", upkeep.newest_first())
+                            "match_id", upkeep.newest_first(), upkeep.SEASON)
         upkeep.record_batch(spark, f"{store}/_progress", start)
     # The third batch is merged but its progress record is lost, as in a crash.
     upkeep.merge_latest(spark, upkeep.landed_between(fixtures, starts[2], starts[2] + step),
-                        table, "match_id", upkeep.newest_first())
+                        table, "match_id", upkeep.newest_first(), upkeep.SEASON)
     upkeep.run_upsert(spark, fixtures, store, cut, step)
     fresh = upkeep.run_upsert(spark, fixtures, str(tmp_path / "fresh"), cut, step)
     cols = upkeep.UPSERT_COLUMNS
@@ -64,9 +64,62 @@ def test_incremental_form_equals_full_recomputation(spark, tmp_path):
     store = str(tmp_path / "store")
     published = upkeep.run_incremental_form(spark, fixtures, store)
     assert len(upkeep.done_batches(spark, f"{store}/_progress")) == 4
-    full = upkeep.form.overall_form_of(
-        upkeep.team_appearances(upkeep.current_versions(fixtures)), 5)
+    full = upkeep.form.overall_form_of(upkeep.team_appearances(current_versions(fixtures)), 5)
     assert sorted(spark.read.parquet(published).collect()) == sorted(full.collect())
-    # A rerun finds every batch done and publishes the same table.
+    # A rerun merges the last batch again and publishes the same table.
     upkeep.run_incremental_form(spark, fixtures, store)
     assert sorted(spark.read.parquet(published).collect()) == sorted(full.collect())
+
+
+SCHEMA = ("match_id long, competition_id long, season_id long, utc_date string, last_updated string, "
+          "home_id long, home_name string, away_id long, away_name string, winner string, "
+          "full_time_home int, full_time_away int, ingested_at timestamp, status string")
+
+
+def landed(spark, rows):
+    """Made-up versions: (match, season, hour of the update, hour of landing) from 1 March 2024."""
+    start = dt.datetime(2024, 3, 1)
+    return spark.createDataFrame(
+        [(m, 1, s, f"2024-03-01T{m % 24:02}:00:00Z", (start + dt.timedelta(hours=u)).isoformat() + "Z", m, f"T{m}",
+          m + 1, f"T{m + 1}", "DRAW", u, u, start + dt.timedelta(hours=i), "FINISHED") for m, s, u, i in rows], SCHEMA)
+
+
+def test_rows_that_land_between_runs_are_taken(spark, tmp_path):
+    first = [(1, 1, 1, 1), (2, 1, 2, 2), (1, 1, 30, 33), (3, 2, 60, 62)]
+    # In the last batch of the first run, newer and older versions, and later batches.
+    more = [(2, 1, 61, 70), (4, 1, 61, 71), (3, 2, 59, 71), (1, 1, 100, 101), (5, 3, 130, 133)]
+    cut, step = dt.datetime(2024, 3, 2), dt.timedelta(days=1)
+    for stop in (4, 2):  # the second time, no row after the initial load has landed yet
+        upserted, formed = str(tmp_path / f"u{stop}"), str(tmp_path / f"f{stop}")
+        for rows in (first[:stop], first + more):
+            fixtures = landed(spark, rows)
+            table = upkeep.run_upsert(spark, fixtures, upserted, cut, step)
+            published = upkeep.run_incremental_form(spark, fixtures, formed, step)
+            want = current_versions(fixtures)
+            assert sorted(read_latest(spark, table).select(*upkeep.UPSERT_COLUMNS).collect()) == \
+                sorted(want.select(*upkeep.UPSERT_COLUMNS).collect())
+            form = upkeep.form.overall_form_of(upkeep.team_appearances(want), 5)
+            assert sorted(spark.read.parquet(published).collect()) == sorted(form.collect())
+
+
+def test_merge_leaves_other_partitions_alone_and_repairs_a_cut_one(spark, tmp_path):
+    path = str(tmp_path / "current")
+    order = upkeep.newest_first()
+    merge_latest(spark, landed(spark, [(1, 1, 1, 1), (2, 2, 1, 1), (3, None, 1, 1)]), path, "match_id", order, "season_id")
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("part=*/*.parquet")}
+    # Match 2 moves to another season; it stays one row.
+    merge_latest(spark, landed(spark, [(2, 7, 5, 5), (2, 7, 4, 4)]), path, "match_id", order, "season_id")
+    after = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("part=*/*.parquet")}
+    assert len(before.items() & after.items()) == 2
+    want = [(1, 1), (2, 7), (3, None)]
+    assert sorted(map(tuple, read_latest(spark, path).select("match_id", "season_id").collect())) == want
+    # The merge's own partition is lost, as if the job had stopped while putting it in place.
+    (lost,) = [p for p in after if p not in before]
+    lost.unlink()
+    finish_merge(spark, path)
+    assert sorted(map(tuple, read_latest(spark, path).select("match_id", "season_id").collect())) == want
+
+
+def test_only_the_newest_rows_are_shuffled(spark):
+    plan = current_versions(landed(spark, [(1, 1, 1, 1)]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("WindowGroupLimit", plan.index("Exchange")) > 0
