@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from formtable.plans import form_reports
+from formtable.plans import form_reports, views
 
 
 def plan_text(df) -> str:
@@ -39,3 +39,12 @@ def test_scan_reads_only_needed_columns(spark, mid_dir, no_aqe):
     text = plan_text(form_reports.home_form_literal(spark, mid_dir))
     schema = text.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
     assert "referees" not in schema and "odds_msg" not in schema
+
+
+def test_recent_matches_view_holds_recent_matches(spark, small_dir):
+    made = views.form_views_sql(spark, small_dir)
+    assert sorted(spark.table(views.RECENT_MATCHES_VIEW).collect(), key=repr) == \
+        sorted(form_reports.recent_matches(spark, small_dir).collect(), key=repr)
+    assert made.selectExpr("max(wins + draws + losses)").first()[0] == 5
+    assert views.form_views_sql(spark, small_dir, 2).selectExpr("max(wins + draws + losses)").first()[0] == 2
+    assert "rangepartitioning" not in made._jdf.queryExecution().executedPlan().toString()
