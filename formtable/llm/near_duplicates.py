@@ -150,8 +150,9 @@ def _further_cells(cells: DataFrame, groups: DataFrame) -> DataFrame:
 def _links(texts: DataFrame, cells: DataFrame, width: int, percent: int) -> DataFrame:
     """``(a, b)``: enough links between the sets of each cell to join what belongs together."""
     cells = cells.select("node", "area", "n_shingles", "known", "cell", "side")
-    # Seeds and repeated rows come twice; once dealt by cell, they meet without another shuffle.
-    return (texts.join(cells, texts["row"] == cells["node"]).repartition("cell").dropDuplicates(["cell", "node"])
+    # The cells grow with the documents, so they are never sent whole to every task. Seeds and
+    # repeated rows come twice; once dealt by cell, they meet without another shuffle.
+    return (texts.join(cells.hint("merge"), texts["row"] == cells["node"]).repartition("cell").dropDuplicates(["cell", "node"])
             .groupBy("cell").applyInPandas(_links_in_cell(width, percent), "a long, b long"))
 
 
