@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formtable.llm.samples import sample_per_group
 from formtable.llm.shingles import mixed
 from formtable.llm.storage import stored
 from formtable.sources.tables import read_table
@@ -74,9 +75,8 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                     order_by: str = "doc_id") -> dict[str, np.ndarray]:
     """A vector per language, from at most ``SAMPLE_PER_LANGUAGE`` texts each; null languages are left out."""
     known = docs.where(F.col(lang_col).isNotNull())
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(order_by), order_by)
-    chosen = (known.select(F.col(lang_col), F.col(order_by)).withColumn("_n", F.row_number().over(order))
-              .where(F.col("_n") <= SAMPLE_PER_LANGUAGE).select(F.col(order_by).alias("_id")).distinct())
+    chosen = sample_per_group(known, lang_col, order_by, SAMPLE_PER_LANGUAGE).select(
+        F.col(order_by).alias("_id")).distinct()
     # A bounded number of ids per language, so every task can have them.
     sample = known.join(F.broadcast(chosen), F.col(order_by) == F.col("_id"))
 

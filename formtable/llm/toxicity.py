@@ -18,9 +18,10 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formtable.llm.samples import sample_per_group
 from formtable.llm.storage import stored
 from formtable.sources.tables import read_table
 
@@ -80,10 +81,8 @@ class Matcher:
 def labelled_sample(labels: DataFrame, label_col: str, id_col: str = "doc_id",
                     per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
     """At most ``per_label`` ids of each label, the same ones on every run."""
-    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    return (known.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_label)
-            .drop("_n").dropDuplicates(["id"]))
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    return sample_per_group(known, "label", "id", per_label).dropDuplicates(["id"])
 
 
 def _entries(sample: DataFrame) -> tuple[dict[str, float], tuple[str, ...]]:
