@@ -296,7 +296,9 @@ def decoded_rows(fetches: DataFrame) -> DataFrame:
     rows = ok.select("fetch_id", F.col("competition_id").alias("fetched_competition"), "requested_at",
                      body_problem().alias("reason"),
                      F.coalesce(F.length("payload"), F.lit(0)).alias("body_chars"),
-                     F.explode_outer("doc.matches").alias("m"))
+                     F.col("doc.matches").alias("matches"))
+    # A step of its own, so that nothing about the body is worked out again for each match.
+    rows = rows.select("*", F.explode_outer("matches").alias("m"))
     return rows.select("fetch_id", "fetched_competition", "requested_at", "reason", "body_chars",
                        *match_fields(F.col("m")))
 
