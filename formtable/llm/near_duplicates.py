@@ -186,7 +186,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
 
     weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")
     cells = stored(_first_cells(sets.select("node", "n_shingles", weight).join(areas, "node")), "cells")
-    texts = rows.select("row", "text")
+    # Most texts have no near ones; those that do are set apart once, so later steps move no others.
+    texts = stored(rows.select("row", "text").join(cells.select(F.col("node").alias("row")).distinct().hint("merge"),
+                                                   "row", "left_semi"), "near-texts")
     links = stored(_links(texts, cells, width, percent), "links-in-cells")
     groups = components(links)
     further = stored(_further_cells(cells, groups), "further-cells")
