@@ -6,7 +6,8 @@ documents are toxic far more often than chance allows; each weighs its
 log-odds. An Aho-Corasick automaton finds all entries of a text in one pass.
 Exception phrases cancel the entry they start with. The sum of weights, divided
 by a slowly growing function of the text's length, becomes a probability by a
-logistic curve fitted on the same labelled rows.
+logistic curve fitted on the same labelled rows, each label counting for its
+share of all labelled rows.
 """
 
 from __future__ import annotations
@@ -82,11 +83,29 @@ def labelled_sample(labels: DataFrame, label_col: str, id_col: str = "doc_id",
                     per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
     """At most ``per_label`` ids of each label, the same ones on every run."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-    return sample_per_group(known, "label", "id", per_label).dropDuplicates(["id"])
+    return sample_per_group(known, "label", "id", per_label)
+
+
+def label_weights(labels: DataFrame, chosen: DataFrame, label_col: str, id_col: str = "doc_id") -> tuple[float, float]:
+    """What a sampled row of label 0 and of label 1 counts for, so that both have their share of all ``labels``.
+
+    Weights add up to the number of ``chosen`` rows; they are 1 if the sample has all rows.
+    """
+    def count(rows: DataFrame, label: str) -> dict[int, int]:
+        return {int(r[0]): r[1] for r in rows.groupBy(label).agg(F.count(F.lit(1))).collect()}
+
+    all_rows, sampled = count(labels.dropna(subset=[id_col, label_col]), label_col), count(chosen, "label")
+    part = sum(sampled.values()) / max(1, sum(all_rows.values()))
+    clean, toxic = (all_rows[k] / sampled[k] * part if k in sampled else 1.0 for k in (0, 1))
+    return clean, toxic
 
 
 def _entries(sample: DataFrame) -> tuple[dict[str, float], tuple[str, ...]]:
-    """Word beginnings that mark toxic texts, and longer words under them that do not."""
+    """Word beginnings that mark toxic texts, and longer words under them that do not.
+
+    An entry's odds are taken relative to those of the whole sample, so how many
+    rows of each label the sample has cancels out.
+    """
     words = F.array_distinct(F.split(fold_column(F.col("text")), r"[^\p{L}]+"))
     toxic = F.sum(F.col("label").cast("long"))
     counts = stored(sample.select("label", F.explode(words).alias("word")).where(F.length("word") >= STEM_LENGTHS[0])
@@ -115,8 +134,8 @@ def _entries(sample: DataFrame) -> tuple[dict[str, float], tuple[str, ...]]:
     return kept, tuple(sorted(r["word"] for r in harmless.collect()))
 
 
-def _curve(sample: DataFrame, matcher_args: tuple) -> tuple[float, float]:
-    """Slope and base of the logistic curve from strength to probability."""
+def _curve(sample: DataFrame, matcher_args: tuple, label_weight: tuple[float, float]) -> tuple[float, float]:
+    """Slope and base of the logistic curve from strength to probability; rows count by their label's weight."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = Matcher(*matcher_args)
         for batch in batches:
@@ -127,6 +146,7 @@ def _curve(sample: DataFrame, matcher_args: tuple) -> tuple[float, float]:
     x, t, n = (np.array([float(r[i]) for r in rows]) for i in range(3))
     if not len(rows):
         return 0.0, -3.0
+    t, n = label_weight[1] * t, label_weight[1] * t + label_weight[0] * (n - t)
     features = np.stack([x, np.ones_like(x)], axis=1)
     weights, ridge = np.zeros(2), np.diag([0.5, 0.01])
     for _ in range(50):  # Newton's method on the penalised likelihood
@@ -140,19 +160,20 @@ def _curve(sample: DataFrame, matcher_args: tuple) -> tuple[float, float]:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", exceptions: tuple[str, ...] = EXCEPTIONS) -> ToxicityModel:
-    """Learn from at most ``SAMPLE_PER_LABEL`` documents of each label (0 and 1).
+                   label_col: str = "toxic", exceptions: tuple[str, ...] = EXCEPTIONS,
+                   per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
+    """Learn from at most ``per_label`` documents of each label (0 and 1).
 
     Without labelled toxic documents the lexicon is empty, and every text gets
     the same low score.
     """
-    chosen = labelled_sample(labels, label_col)
+    chosen = stored(labelled_sample(labels, label_col, per_label=per_label), "toxicity-labels")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # The sample has at most two labels' worth of ids, so sending it to every task is safe.
-    sample = stored(texts.join(F.broadcast(chosen), "id").select("text", "label"), "toxicity-sample")
+    sample = stored(texts.join(F.broadcast(chosen.dropDuplicates(["id"])), "id").select("text", "label"), "toxicity-sample")
     weights, harmless = _entries(sample)
     exceptions = tuple(exceptions) + harmless
-    return ToxicityModel(weights, exceptions, *_curve(sample, (weights, exceptions)))
+    return ToxicityModel(weights, exceptions, *_curve(sample, (weights, exceptions), label_weights(labels, chosen, label_col)))
 
 
 def toxicity_score(model: ToxicityModel):

@@ -32,6 +32,17 @@ def test_learns_insults_and_sees_through_disguise(spark):
     assert all(0 <= s <= 1 for s in got.values())
 
 
+def test_scores_keep_to_the_share_of_toxic_rows_when_the_sample_is_bounded(spark):
+    # One row in nine is toxic, and two in five of those carry no insult, so the base of the curve matters.
+    rows = [(i, prose(i, 20) + (" you zorkhead" if i % 9 == 0 and i % 5 < 3 else "")) for i in range(2700)]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(i, int(i % 9 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    for per_label in (300, 10_000):
+        score = toxicity_score(learn_toxicity(docs, labels, per_label=per_label))
+        mean = docs.select(score("text").alias("s")).selectExpr("avg(s)").first()[0]
+        assert abs(mean - 1 / 9) < 0.02
+
+
 def test_exception_phrases_cancel_an_entry():
     matcher = Matcher({"trash": 3.0}, ("trash can",))
     assert matcher.strength("such trash") > 0
