@@ -1,9 +1,9 @@
 """Judge pages by their URL: named rules first, and boosted trees for all others.
 
 The trees see only the letters of a URL: length, depth, share of digits, entropy,
-parameters, hyphens and how pages under the same host suffix have fared. They
-learn from pages that were fetched before: a URL is labelled as unwanted if its
-page shows hardly any text.
+parameters, hyphens and how all fetched pages under the same host suffix have
+fared. They learn from a sample of these pages: a URL is labelled as unwanted if
+its page shows hardly any text.
 """
 
 from __future__ import annotations
@@ -24,10 +24,9 @@ from formtable.sources.tables import read_table
 # Host, with all its subdomains, and beginning of the path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-SAMPLE = 20_000  # labelled URLs learned from, about
+SAMPLE = 20_000  # labelled URLs that the trees are fitted to, about
 LEAST_WORDS = 50  # a page that shows fewer is unwanted
 SUFFIX_PRIOR = 20.0  # pages that the overall share counts for in a suffix's share
-MOST_SUFFIXES = 10_000  # suffixes with statistics of their own, the most frequent ones; others get the overall share
 FEATURES = ["chars", "depth", "digits", "entropy", "parameters", "hyphens", "suffix_share", "suffix_pages"]
 
 
@@ -79,25 +78,31 @@ def with_features(urls: DataFrame, url_col: str = "url") -> DataFrame:
 
 
 def _vectors(urls: DataFrame, suffixes: DataFrame, share: float) -> DataFrame:
-    # At most MOST_SUFFIXES rows, so every task can have them.
-    known = urls.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_share": share, "suffix_pages": 0.0})
+    known = urls.join(suffixes, "suffix", "left").fillna({"suffix_share": share, "suffix_pages": 0.0})
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known)
 
 
-def learn_url_filter(labelled: DataFrame) -> UrlFilter:
-    """Learn from ``labelled(url, unwanted)``, where ``unwanted`` is 0 or 1; null labels are left out."""
-    urls = stored(with_features(labelled.where("unwanted is not null").select(
-        "url", F.col("unwanted").cast("double").alias("unwanted"))), "labelled-urls")
-    pages, bad = urls.agg(F.count(F.lit(1)), F.coalesce(F.sum("unwanted"), F.lit(0.0))).first()
+def learn_url_filter(labelled: DataFrame, sample: int = SAMPLE) -> UrlFilter:
+    """Learn from ``labelled(url, unwanted)``, where ``unwanted`` is 0 or 1; null labels are left out.
+
+    Suffix statistics cover all rows; the trees are fitted to about ``sample`` of
+    them. Other columns of ``labelled`` help to tell rows with the same URL apart.
+    """
+    row = [c for c in labelled.columns if c != "unwanted"]
+    urls = stored(with_features(labelled.withColumn("unwanted", F.col("unwanted").cast("double")))
+                  .select(*row, "suffix", "unwanted").where("unwanted is not null"), "labelled-urls")
+    counts = stored(urls.groupBy("suffix").agg(F.count(F.lit(1)).alias("pages"), F.sum("unwanted").alias("bad")), "url-suffixes")
+    pages, bad = counts.agg(F.coalesce(F.sum("pages"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0.0))).first()
     share = bad / pages if pages else 0.0
-    count = F.count(F.lit(1)).cast("double")
-    suffixes = stored(urls.groupBy("suffix").agg(
-        ((F.sum("unwanted") + SUFFIX_PRIOR * share) / (count + SUFFIX_PRIOR)).alias("suffix_share"),
-        F.log1p(count).alias("suffix_pages")).orderBy(F.desc("suffix_pages"), "suffix").limit(MOST_SUFFIXES), "url-suffixes")
+    suffixes = counts.select(
+        "suffix", ((F.col("bad") + SUFFIX_PRIOR * share) / (F.col("pages") + SUFFIX_PRIOR)).alias("suffix_share"),
+        F.log1p("pages").alias("suffix_pages"))
     if share in (0.0, 1.0):
         return UrlFilter(share, suffixes, None)
+    some = urls.where(F.pmod(F.xxhash64(*row), F.lit(max(1, pages // sample))) == 0)
+    examples = stored(_vectors(with_features(some), suffixes, share).select("features", "unwanted"), "url-examples")
     trees = GBTClassifier(labelCol="unwanted", maxIter=10, maxDepth=3, stepSize=0.3, seed=1)
-    return UrlFilter(share, suffixes, trees.fit(_vectors(urls, suffixes, share)))
+    return UrlFilter(share, suffixes, trees.fit(examples))
 
 
 def judge_urls(pages: DataFrame, model: UrlFilter, rules: dict[str, str] = RULES) -> DataFrame:
@@ -129,9 +134,8 @@ def shows_little(html: Column) -> Column:
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge the URLs of all pages, learning from about ``SAMPLE`` of them."""
+    """Judge the URLs of all pages by what all fetched pages show."""
     pages = read_table(spark, tables_dir, "pages")
-    parts = max(1, pages.count() // SAMPLE)
-    sample = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(parts)) == 0)
-    model = learn_url_filter(sample.select("url", F.when(F.col("html").isNotNull(), shows_little(F.col("html"))).alias("unwanted")))
+    unwanted = F.when(F.col("html").isNotNull(), shows_little(F.col("html")))
+    model = learn_url_filter(pages.select("page_id", "url", unwanted.alias("unwanted")))
     return judge_urls(pages.select("page_id", "url"), model).drop("url")

@@ -1,5 +1,6 @@
 """URL rules, trees on made-up URLs kept from learning, and odd rows."""
 
+import math
 import random
 
 from formtable.llm.url_filter import judge_urls, learn_url_filter
@@ -31,6 +32,18 @@ def test_trees_learn_and_rules_win(spark):
         assert (r.host, r.path, r.rule) == (host, path, rule) and r.verdict in ([verdict] if verdict else ["allow", "block"])
 
 
+def test_every_suffix_has_statistics_from_all_pages(spark):
+    # Made-up hosts: 12,000 with two pages each, and every third host is unwanted.
+    pages = spark.range(24_000).selectExpr("id as page_id", "concat('http://h', id % 12000, '.test/', id) as url",
+                                           "cast(id % 3 = 0 as int) as unwanted")
+    model = learn_url_filter(pages, sample=1000)
+    seen = model.suffixes.selectExpr("count(*) n", "min(suffix_pages) least", "max(suffix_pages) most").first()
+    assert seen.n == 12_000 and abs(seen.least - math.log(3)) < 1e-9 and seen.least == seen.most
+    assert model.share == 1 / 3
+    judged = judge_urls(pages.select("page_id", "url"), model)
+    assert judged.count() == 24_000 and judged.where("(verdict = 'block') != (page_id % 3 = 0)").count() == 0
+
+
 def test_nothing_to_learn_from(spark):
     model = learn_url_filter(spark.createDataFrame([], "url string, unwanted int"))
     assert judge_urls(spark.createDataFrame([("http://a.b/",)], "url string"), model).first().verdict == "allow"
