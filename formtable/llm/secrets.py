@@ -39,7 +39,7 @@ RULES = BASE_RULES + (
     SecretRule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    SecretRule("url_login", r"://[^\s:/@]{1,64}:[^\s:/@]{1,64}@"),
+    SecretRule("url_login", r"://[^\s:/@]+:[^\s:/@]+@"),
 )
 
 _SPANS = "array<struct<start:bigint,place:int,kind:string,end:bigint>>"
