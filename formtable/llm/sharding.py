@@ -67,7 +67,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", tex
     # The row's number tells rows apart that repeat both; it is stored, so that it stays.
     row = F.lpad(F.hex(F.monotonically_increasing_id()), 16, "0")
     keyed = stored(docs.select(size.cast("long").alias("size"), F.concat(*digits, row).alias("key"),
-                               F.struct(*docs.drop("shard", "slot").columns).alias("doc")), "shard-keys")
+                               F.struct(*docs.drop("shard", "slot").columns).alias("doc")), "shard-keys", "zstd")
     splitters = find_splitters(keyed.select("key", "size"), shards)
     shard = sum([(F.col("key") >= s).cast("int") for s in splitters], F.lit(0))
     placed = numbered(keyed.select("key", "doc", shard.alias("shard")), ["shard"], ["key"], "slot", "shards")
@@ -75,11 +75,8 @@ def shard_by_bytes(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", tex
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shard and slot of all documents, with sizes and checksums of their texts."""
+    """Shard and slot of all documents, with sizes and checksums of the texts in the stored shards."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, tables_dir, "documents").select(
+    return shard_by_bytes(read_table(spark, tables_dir, "documents")).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.xxhash64(text).alias("text_key"))
-    return shard_by_bytes(docs, text_col="text_key", size_col="size").select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from formtable.session import new_work_dir
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     Later steps start from the files, so a lost executor costs a re-read and
-    never a re-run of what led here.
+    never a re-run of what led here. ``compression`` is Parquet's, by default the session's.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

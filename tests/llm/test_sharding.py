@@ -2,7 +2,8 @@
 
 from collections import defaultdict
 
-from formtable.llm.sharding import shard_by_bytes
+from formtable.llm import sharding
+from formtable.llm.sharding import document_shards, shard_by_bytes
 from tests.llm.made_up import documents, odd_texts, prose
 
 
@@ -40,3 +41,13 @@ def test_odd_rows_and_own_columns_survive(spark):
 
 def test_empty_table(spark):
     assert shard_by_bytes(documents(spark, [])).count() == 0
+
+
+def test_report_shards_whole_documents(spark, small_dir, monkeypatch):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    dealt = []
+    monkeypatch.setattr(sharding, "shard_by_bytes", lambda *a, **b: dealt.append(shard_by_bytes(*a, **b)) or dealt[-1])
+    got = document_shards(spark, small_dir)
+    assert dealt[0].drop("shard", "slot").columns == docs.columns
+    want = docs.selectExpr("doc_id", "octet_length(text) + 1L", "crc32(text)")
+    assert sorted(map(tuple, got.select("doc_id", "size", "text_crc32").collect())) == sorted(map(tuple, want.collect()))
