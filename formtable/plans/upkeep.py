@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtable.functions.kickoff import utc_literal
-from formtable.operators import form
-from formtable.operators.appearances import team_appearances
 from formtable.session import new_work_dir
 from formtable.sources import tables
 from formtable.sources.latest_table import finish_merge, merge_latest, read_latest, read_table
@@ -47,26 +45,6 @@ def record_batch(spark: SparkSession, progress_path: str, start: dt.datetime) ->
         .write.mode("append").parquet(progress_path)
 
 
-def batch_starts(fixtures: DataFrame, first: dt.datetime,
-                 step: dt.timedelta) -> list[dt.datetime]:
-    """Start times of the batches from ``first`` on that hold any landed row.
-
-    One aggregation over ``ingested_at`` lists the non-empty batch numbers; the
-    list has one entry per batch period, so it is small whatever the row count.
-    """
-    step_us = int(step.total_seconds() * 1_000_000)
-    origin = utc_literal(first)
-    number = F.floor((F.unix_micros("ingested_at") - F.unix_micros(origin)) / F.lit(step_us))
-    rows = (fixtures.where(F.col("ingested_at") >= origin)
-            .select(number.cast("bigint").alias("n")).distinct().collect())
-    return sorted(first + step * r[0] for r in rows)
-
-
-def landed_between(fixtures: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    ts = F.col("ingested_at")
-    return fixtures.where((ts >= utc_literal(start)) & (ts < utc_literal(end)))
-
-
 def run_upsert(spark: SparkSession, fixtures: DataFrame, store: str, initial_cut: dt.datetime,
                step: dt.timedelta) -> str:
     """Load rows landed before ``initial_cut``, then merge later rows batch by batch.
@@ -118,34 +96,3 @@ def fixtures_upsert(spark: SparkSession, tables_dir: str,
     store = new_work_dir(spark, "fixtures-upsert")
     table = run_upsert(spark, tables.fixtures(spark, tables_dir), store, initial_cut, step)
     return read_latest(spark, table).select(*UPSERT_COLUMNS)
-
-
-def run_incremental_form(spark: SparkSession, fixtures: DataFrame, store: str,
-                         step: dt.timedelta = dt.timedelta(days=1), n: int = 5) -> str:
-    """Fold landed rows into stored current matches batch by batch, publishing form each time.
-
-    Batches are periods of ``ingested_at`` of length ``step`` from the first
-    landing day, oldest first, skipping empty ones. After each merge the
-    overall form of the stored matches is written to ``store``/overall_form
-    and the batch is recorded. Another run starts again from the last recorded
-    batch, because more rows of its period may have landed since; merging rows
-    again changes nothing. Returns the path of the published form.
-    """
-    table, progress = f"{store}/current", f"{store}/_progress"
-    published = f"{store}/overall_form"
-    finish_merge(spark, table)
-    done = done_batches(spark, progress)
-    if done:
-        origin = done[-1]
-    else:
-        first = fixtures.agg(F.min("ingested_at")).first()[0]
-        if first is None:
-            return published
-        origin = dt.datetime.combine(first.date(), dt.time())
-    for start in batch_starts(fixtures, origin, step):
-        merge_latest(spark, landed_between(fixtures, start, start + step), table, "match_id",
-                     newest_first(), SEASON)
-        form.overall_form_of(team_appearances(read_latest(spark, table)), n) \
-            .write.mode("overwrite").parquet(published)
-        record_batch(spark, progress, start)
-    return published

@@ -47,14 +47,15 @@ def decode_payloads(df: DataFrame, payload: str = "payload", out: str = "doc") -
     """Add ``out`` (the feed document, null when none) and ``decoded`` columns."""
     raw = F.from_json(F.col(payload), _decoding_schema(),
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    with_raw = df.withColumn("__raw", raw)
-    decoded = (F.when(is_blank(F.col(payload)) | F.col("__raw").isNull(), F.lit(False))
-               .otherwise(is_one_object(F.col(payload))))
+    whole = ~is_blank(F.col(payload)) & is_one_object(F.col(payload))
+    # Spark copies expressions into the filters below them, but never those of a generator: so each body is decoded once.
+    read = df.select("*", F.inline(F.array(F.struct(raw.alias("__raw"), whole.alias("__whole")))))
+    decoded = F.coalesce(F.col("__whole") & F.col("__raw").isNotNull(), F.lit(False))
     doc = F.when(F.col("decoded"), F.struct(*[F.col(f"__raw.{f.name}").alias(f.name)
                                               for f in feed_schema().fields]))
-    return (with_raw.withColumn("decoded", decoded)
+    return (read.withColumn("decoded", decoded)
             .withColumn(out, doc.cast(feed_schema()))
-            .drop("__raw"))
+            .drop("__raw", "__whole"))
 
 
 def body_problem(payload: str = "payload", doc: str = "doc") -> Column:

@@ -19,8 +19,13 @@ def test_upsert_equals_current_matches(spark, odd_dir):
 def test_resume_after_stop_gives_same_table(spark, odd_dir, tmp_path):
     fixtures = tables.fixtures(spark, odd_dir)
     cut, step = dt.datetime(2024, 6, 1), dt.timedelta(weeks=8)
-    starts = upkeep.batch_starts(fixtures, cut, step)
-    assert len(starts) > 2
+    starts = [cut + i * step for i in range(3)]
+
+    def landed_from(start):
+        return fixtures.where((fixtures.ingested_at >= upkeep.utc_literal(start))
+                              & (fixtures.ingested_at < upkeep.utc_literal(start + step)))
+
+    assert all(landed_from(start).count() for start in starts)
     store = str(tmp_path / "store")
     # Stop after the initial load and two batches: record them as the job would.
     table = f"{store}/current"
@@ -28,11 +33,11 @@ def test_resume_after_stop_gives_same_table(spark, odd_dir, tmp_path):
                         "match_id", upkeep.newest_first(), upkeep.SEASON)
     upkeep.record_batch(spark, f"{store}/_progress", dt.datetime(1, 1, 1))
     for start in starts[:2]:
-        upkeep.merge_latest(spark, upkeep.landed_between(fixtures, start, start + step), table,
+        upkeep.merge_latest(spark, landed_from(start), table,
                             "match_id", upkeep.newest_first(), upkeep.SEASON)
         upkeep.record_batch(spark, f"{store}/_progress", start)
     # The third batch is merged but its progress record is lost, as in a crash.
-    upkeep.merge_latest(spark, upkeep.landed_between(fixtures, starts[2], starts[2] + step),
+    upkeep.merge_latest(spark, landed_from(starts[2]),
                         table, "match_id", upkeep.newest_first(), upkeep.SEASON)
     upkeep.run_upsert(spark, fixtures, store, cut, step)
     fresh = upkeep.run_upsert(spark, fixtures, str(tmp_path / "fresh"), cut, step)
@@ -41,36 +46,6 @@ def test_resume_after_stop_gives_same_table(spark, odd_dir, tmp_path):
         sorted(read_latest(spark, fresh).select(*cols).collect())
 
 
-def test_incremental_form_equals_full_recomputation(spark, tmp_path):
-    # Made-up versions of four matches landing over five days, one of them late.
-    schema = ("match_id long, competition_id long, season_id long, utc_date string, "
-              "last_updated string, home_id long, home_name string, away_id long, "
-              "away_name string, winner string, full_time_home int, full_time_away int, "
-              "ingested_at timestamp")
-    day = dt.datetime(2024, 3, 1, 12)
-    rows = [
-        (1, 1, 1, "2024-03-01T15:00:00Z", "2024-03-01T14:00:00Z", 1, "A", 2, "B", None, None,
-         None, day),
-        (1, 1, 1, "2024-03-01T15:00:00Z", "2024-03-01T17:00:00Z", 1, "A", 2, "B", "HOME_TEAM",
-         2, 0, day + dt.timedelta(days=1)),
-        (2, 1, 1, "2024-03-02T15:00:00Z", "2024-03-02T17:00:00Z", 2, "B", 3, "C", "DRAW", 1, 1,
-         day + dt.timedelta(days=1)),
-        (3, 1, 1, "2024-03-03T15:00:00Z", "2024-03-03T17:00:00Z", 3, "C", 1, "A", "AWAY_TEAM",
-         0, 3, day + dt.timedelta(days=4)),
-        (1, 1, 1, "2024-03-01T15:00:00Z", "2024-03-01T16:00:00Z", 1, "A", 2, "B", "DRAW", 1, 1,
-         day + dt.timedelta(days=3)),
-    ]
-    fixtures = spark.createDataFrame(rows, schema)
-    store = str(tmp_path / "store")
-    published = upkeep.run_incremental_form(spark, fixtures, store)
-    assert len(upkeep.done_batches(spark, f"{store}/_progress")) == 4
-    full = upkeep.form.overall_form_of(upkeep.team_appearances(current_versions(fixtures)), 5)
-    assert sorted(spark.read.parquet(published).collect()) == sorted(full.collect())
-    # A rerun merges the last batch again and publishes the same table.
-    upkeep.run_incremental_form(spark, fixtures, store)
-    assert sorted(spark.read.parquet(published).collect()) == sorted(full.collect())
-
-
 SCHEMA = ("match_id long, competition_id long, season_id long, utc_date string, last_updated string, "
           "home_id long, home_name string, away_id long, away_name string, winner string, "
           "full_time_home int, full_time_away int, ingested_at timestamp, status string")
@@ -90,16 +65,13 @@ def test_rows_that_land_between_runs_are_taken(spark, tmp_path):
     more = [(2, 1, 61, 70), (4, 1, 61, 71), (3, 2, 59, 71), (1, 1, 100, 101), (5, 3, 130, 133)]
     cut, step = dt.datetime(2024, 3, 2), dt.timedelta(days=1)
     for stop in (4, 2):  # the second time, no row after the initial load has landed yet
-        upserted, formed = str(tmp_path / f"u{stop}"), str(tmp_path / f"f{stop}")
+        upserted = str(tmp_path / f"u{stop}")
         for rows in (first[:stop], first + more):
             fixtures = landed(spark, rows)
             table = upkeep.run_upsert(spark, fixtures, upserted, cut, step)
-            published = upkeep.run_incremental_form(spark, fixtures, formed, step)
             want = current_versions(fixtures)
             assert sorted(read_latest(spark, table).select(*upkeep.UPSERT_COLUMNS).collect()) == \
                 sorted(want.select(*upkeep.UPSERT_COLUMNS).collect())
-            form = upkeep.form.overall_form_of(upkeep.team_appearances(want), 5)
-            assert sorted(spark.read.parquet(published).collect()) == sorted(form.collect())
 
 
 def test_merge_leaves_other_partitions_alone_and_repairs_a_cut_one(spark, tmp_path):
