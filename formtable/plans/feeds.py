@@ -34,7 +34,12 @@ DAY_MICROS = 86_400_000_000
 
 def decoded_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fetch row with ``doc``, ``decoded`` and ``usable`` added."""
-    ff = decode_payloads(tables.feed_fetches(spark, tables_dir))
+    return usable_fetches(tables.feed_fetches(spark, tables_dir))
+
+
+def usable_fetches(fetches: DataFrame) -> DataFrame:
+    """Fetch rows with ``doc``, ``decoded`` and ``usable``: a successful body that is a feed document with matches."""
+    ff = decode_payloads(fetches)
     usable = ((F.col("http_status") == OK_STATUS) & F.col("decoded")
               & F.col("doc.matches").isNotNull())
     return ff.withColumn("usable", F.coalesce(usable, F.lit(False)))

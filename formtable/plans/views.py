@@ -45,5 +45,5 @@ def publish_form_views(spark: SparkSession, tables_dir: str, n: int = N) -> dict
 
 def form_views_sql(spark: SparkSession, tables_dir: str, n: int = N) -> DataFrame:
     """Both literal venue forms over the latest ``n`` published matches, in one bound statement."""
-    views = publish_form_views(spark, tables_dir)
+    views = publish_form_views(spark, tables_dir, max(n, N))
     return spark.sql(VENUE_FORMS_UNION_SQL, args={"matches": views["matches"], "n": n})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from formtable.plans import form_reports, views
+from formtable.plans import feeds, form_reports, views
 
 
 def plan_text(df) -> str:
@@ -47,4 +47,12 @@ def test_recent_matches_view_holds_recent_matches(spark, small_dir):
         sorted(form_reports.recent_matches(spark, small_dir).collect(), key=repr)
     assert made.selectExpr("max(wins + draws + losses)").first()[0] == 5
     assert views.form_views_sql(spark, small_dir, 2).selectExpr("max(wins + draws + losses)").first()[0] == 2
+    assert views.form_views_sql(spark, small_dir, 7).selectExpr("max(wins + draws + losses)").first()[0] > 5
     assert "rangepartitioning" not in made._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["matches_flat", "resultset_check", "payload_quarantine", "snapshot_staleness", "feed_form_literal"])
+def test_bodies_are_decoded_once(spark, mid_dir, no_aqe, name):
+    text = plan_text(getattr(feeds, name)(spark, mid_dir))
+    assert not [line for line in text.split("\n") if "from_json" in line and "Filter" in line]
+    assert text.count("from_json") == text.count("FileScan parquet")
