@@ -19,13 +19,13 @@ PARTS = "array<struct<kind:string,text:string,ref:string,units:bigint>>"
 
 
 def escaped(text: Column) -> Column:
-    """Text without ``<|``, the start of every mark."""
+    """Text without ``<|``, the start of every mark, whatever text follows it."""
     text = F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\"))
-    return F.replace(text, F.lit("<|"), F.lit("<\\|"))
+    return F.replace(text, F.lit("<"), F.lit("<\\"))
 
 
 def unescaped(text: Column) -> Column:
-    return F.regexp_replace(text, r"\\([\\|])", "$1")
+    return F.regexp_replace(text, r"(<)\\|\\(\\)", "$1$2")
 
 
 def text_parts(text: Column) -> Column:

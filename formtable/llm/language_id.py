@@ -24,6 +24,7 @@ from formtable.sources.tables import read_table
 WORDS = 16  # 64 signs each
 SAMPLE_PER_LANGUAGE = 2_000  # documents that a language is learned from
 TEXTS_AT_ONCE = 128
+TRIPLES_AT_ONCE = 4096
 _PLACE = np.int64(1) << np.int64(21)  # code points fit in 21 bits
 _letters: list[np.ndarray] = []
 
@@ -63,10 +64,12 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
         codes = np.unique(np.concatenate([c for c, _ in counted]))
         if not len(codes):
             continue
-        signs = _signs(codes)
-        for row, (own, counts) in enumerate(counted, at):
-            if len(own):
-                out[row] = counts.astype(np.float32) @ signs[np.searchsorted(codes, own)]
+        # However many different triples there are, the vectors of a few are held at once.
+        for some in np.split(codes, range(TRIPLES_AT_ONCE, len(codes), TRIPLES_AT_ONCE)):
+            signs = _signs(some)
+            for row, (own, counts) in enumerate(counted, at):
+                part = slice(np.searchsorted(own, some[0]), np.searchsorted(own, some[-1], "right"))
+                out[row] += counts[part].astype(np.float32) @ signs[np.searchsorted(some, own[part])]
     length = np.linalg.norm(out, axis=1, keepdims=True)
     return out / np.where(length > 0, length, 1)
 

@@ -12,6 +12,7 @@ import re
 
 import ahocorasick
 
+LEAST_WORDS = 3
 _BETWEEN_WORDS = re.compile(r"[\W_]+")
 
 
@@ -53,19 +54,22 @@ class Passage:
 class PassageMatcher:
     """Looks for many passages at once.
 
-    A passage may hold one edit for each ``piece`` characters, less one. One
-    shorter than ``piece`` occurs in ordinary text by chance, so it only matches a
-    text that says nothing else. A passage without words matches nothing.
+    A passage may hold one edit for each ``piece`` characters, less one. A shorter
+    one is found as whole words without edits; if it has fewer than ``LEAST_WORDS``, it
+    stands in ordinary text by chance and only matches a text that says nothing
+    else. A passage without words matches nothing.
     """
 
     def __init__(self, passages: list[tuple[int, str | None]], piece: int):
         self.passages: dict[int, tuple[Passage, int]] = {}
         self.short: dict[str, list[int]] = {}
-        pieces: dict[str, list[tuple[int, int]]] = {}
+        pieces: dict[str, list[tuple[int, int | None]]] = {}  # with their place in the passage; None is all of it
         for number, text in passages:
             text = plain(text)
             if len(text) < piece:
-                if text:
+                if len(text.split()) >= LEAST_WORDS:
+                    pieces.setdefault(f" {text} ", []).append((number, None))
+                elif text:
                     self.short.setdefault(text, []).append(number)
                 continue
             parts = len(text) // piece
@@ -85,9 +89,12 @@ class PassageMatcher:
         text = plain(text)
         found = {number: 0 for number in self.short.get(text, ())}
         tried = set()
-        for end, (length, places) in () if self.empty else self.automaton.iter(text):
+        for end, (length, places) in () if self.empty else self.automaton.iter(f" {text} "):
             for number, offset in places:
-                start = end - length + 1 - offset
+                if offset is None:
+                    found[number] = 0
+                    continue
+                start = end - length - offset  # the blank in front does not count
                 if found.get(number) == 0 or (number, start) in tried:
                     continue
                 tried.add((number, start))

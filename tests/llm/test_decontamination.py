@@ -2,10 +2,12 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from formtable.llm.decontamination import benchmark_leaks
-from formtable.llm.passage_matching import Passage
+from formtable.llm import decontamination
+from formtable.llm.decontamination import find_leaks
+from formtable.llm.passage_matching import Passage, plain
 from tests.llm.made_up import documents, odd_texts, prose
 
 
@@ -32,10 +34,39 @@ def test_finds_exact_and_edited_passages(spark):
     changed = items[1][1].replace("w", "v", 3)
     rows = odd_texts() + [(20, prose(9, 50) + "\n" + items[0][1].upper().replace(" ", ",  ") + "! " + prose(8, 50)),
                           (21, changed), (22, prose(7, 300)), (23, "yes"), (24, "yes and more")]
+    assert leaks(spark, rows, items) == [(20, 1, 0), (21, 2, 3), (23, 5, 0)]
+    assert leaks(spark, [], items) == [] and leaks(spark, rows, []) == []
+
+
+def leaks(spark, rows, items):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    docs = documents(spark, rows)
-    got = docs.select("doc_id", F.inline(benchmark_leaks(benchmark, F.col("text")))).collect()
-    assert sorted(map(tuple, got)) == [(20, 1, 0), (21, 2, 3), (23, 5, 0)]
-    assert documents(spark, []).select(benchmark_leaks(benchmark, F.col("text"))).count() == 0
-    none = docs.select(F.size(benchmark_leaks(benchmark.limit(0), F.col("text"))).alias("n")).distinct().collect()
-    assert [r.n for r in none] == [0]
+    found = find_leaks(documents(spark, rows), benchmark)
+    assert found.count() == len(rows)
+    return sorted(tuple(r) for r in found.select("doc.doc_id", F.inline("leaks")).collect())
+
+
+def at_every_place(text, item, piece=20):
+    """Fewest edits with which ``item`` occurs in ``text``, or None; by looking everywhere."""
+    text, item = plain(text), plain(item)
+    if len(item) < piece:
+        whole = text.split() == item.split() if len(item.split()) < 3 else f" {item} " in f" {text} "
+        return 0 if item and whole else None
+    edits = least_distance(item, text)
+    return edits if edits < len(item) // piece else None
+
+
+@pytest.mark.parametrize("block", [decontamination.BLOCK_CHARS, 150])
+def test_same_as_looking_everywhere(spark, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)  # a small one makes several passes
+    draw = random.Random(4)
+    items = [(i, prose(50 + i, draw.randint(6, 14))) for i in range(8)] + [(20, "What is 2+2?"), (21, "Yes."), (22, None)]
+    rows = [(1, "Question: What is 2+2? Answer: 4"), (2, "what is 2 + 22"), (3, "Somewhat is 2+2"), (4, "yes"), (5, "yes, so"), (6, None)]
+    for i in range(40):
+        letters = list(items[i % 8][1])
+        for _ in range(draw.randrange(5)):
+            at = draw.randrange(len(letters))
+            letters[at:at + draw.randrange(2)] = draw.choice(["", "q", letters[at] + "q"])
+        rows.append((100 + i, f"{prose(i, 4)} {''.join(letters)} {prose(99 + i, 4)}"))
+    rows += rows[:8]
+    want = sorted((d, i, edits) for d, text in rows for i, item in items if (edits := at_every_place(text, item)) is not None)
+    assert leaks(spark, rows, items) == want and any(edits for _, _, edits in want)
