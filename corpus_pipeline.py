@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtable.llm.decontamination import benchmark_leaks
+from formtable.llm.decontamination import find_leaks
 from formtable.llm.mixing import mix_sources
 from formtable.llm.near_duplicates import near_duplicate_groups, row_key
 from formtable.llm.sharding import shard_by_bytes
@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that contain no passage of the benchmark."""
-    return docs.where(F.size(benchmark_leaks(read_table(spark, tables_dir, "benchmark"), F.col("text"))) == 0)
+    return find_leaks(docs, read_table(spark, tables_dir, "benchmark")).where(F.size("leaks") == 0).select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

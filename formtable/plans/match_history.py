@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formtable.functions.kickoff import parse_kickoff, utc_literal
-from formtable.functions.results import AWAY_WIN, DRAW, HOME_WIN, points_pctg
+from formtable.functions.results import AWAY_WIN, HOME_WIN, points_pctg
 from formtable.operators import form
 from formtable.operators.appearances import team_appearances
 from formtable.operators.recency import latest_n
 from formtable.operators.versions import distinct_versions, latest_per_key
 from formtable.plans.inputs import appearances, current_matches, played_matches
-from formtable.plans.timelines import rolling_form
+from formtable.plans.timelines import rolling_form_of
 from formtable.sources import tables
 
 N = 5
@@ -74,16 +74,17 @@ def form_backtest(spark: SparkSession, tables_dir: str, n: int = N) -> DataFrame
     """How matches ended, by how many more points the home side had from its latest ``n`` home matches
     than the away side from its latest ``n`` away matches, before kick-off.
     """
-    rows = rolling_form(spark, tables_dir, n).where(F.col("prior_played") == n)
-    points = {venue: F.max(F.when(F.col("venue") == venue, 3 * F.col("prior_wins") + F.col("prior_draws")))
-              for venue in ("home", "away")}
-    gaps = rows.groupBy("match_id").agg((points["home"] - points["away"]).cast("int").alias("points_gap")).where("points_gap is not null")
-    results = played_matches(spark, tables_dir).select("match_id", "winner", (F.col("full_time_home") - F.col("full_time_away")).alias("goals"))
-    home_wins = F.count_if(F.col("winner") == HOME_WIN)
-    return gaps.join(results, "match_id").groupBy("points_gap").agg(
-        F.count(F.lit(1)).alias("matches"), home_wins.alias("home_wins"), F.count_if(F.col("winner") == DRAW).alias("draws"),
-        F.count_if(F.col("winner") == AWAY_WIN).alias("away_wins"), (home_wins / F.count(F.lit(1))).alias("home_win_share"),
-        F.avg("goals").alias("avg_goal_diff"))
+    app = appearances(spark, tables_dir).where(F.col("kickoff").isNotNull())
+    rows = rolling_form_of(app, n, carry=("outcome", "goals_for", "goals_against")).where(F.col("prior_played") == n)
+    points = F.struct((3 * F.col("prior_wins") + F.col("prior_draws")).alias("points"), "outcome",
+                      (F.col("goals_for") - F.col("goals_against")).alias("goals"))
+    sides = rows.groupBy("match_id").agg(*[F.max(F.when(F.col("venue") == v, points)).alias(v) for v in ("home", "away")])
+    both = sides.where("home is not null and away is not null").withColumn(
+        "points_gap", (F.col("home.points") - F.col("away.points")).cast("int"))
+    won = {name: F.count_if(F.col("home.outcome") == o).alias(name) for name, o in (("home_wins", "W"), ("draws", "D"), ("away_wins", "L"))}
+    return both.groupBy("points_gap").agg(
+        F.count(F.lit(1)).alias("matches"), *won.values(),
+        (won["home_wins"] / F.count(F.lit(1))).alias("home_win_share"), F.avg("home.goals").alias("avg_goal_diff"))
 
 
 # ------------------------------------------------------------------ previews

@@ -52,8 +52,8 @@ def rolling_form(spark: SparkSession, tables_dir: str, n: int = N) -> DataFrame:
     return rolling_form_of(app, n)
 
 
-def rolling_form_of(app: DataFrame, n: int = N) -> DataFrame:
-    """Prior-form columns for each appearance from a bounded window frame."""
+def rolling_form_of(app: DataFrame, n: int = N, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Prior-form columns for each appearance from a bounded window frame; ``carry`` names columns to keep."""
     prior = (Window.partitionBy("team_id", "venue").orderBy("kickoff", "match_id")
              .rowsBetween(-n, -1))
 
@@ -61,7 +61,7 @@ def rolling_form_of(app: DataFrame, n: int = N) -> DataFrame:
         hit = F.lit(1) if outcome is None else F.when(F.col("outcome") == outcome, 1).otherwise(0)
         return F.coalesce(F.sum(hit).over(prior), F.lit(0)).cast("int")
 
-    out = app.select("match_id", "venue", "team_id", "kickoff",
+    out = app.select("match_id", "venue", "team_id", "kickoff", *carry,
                      count(None).alias("prior_played"), count("W").alias("prior_wins"),
                      count("D").alias("prior_draws"), count("L").alias("prior_losses"))
     return out.withColumn("prior_pctg",

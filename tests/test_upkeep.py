@@ -95,3 +95,12 @@ def test_merge_leaves_other_partitions_alone_and_repairs_a_cut_one(spark, tmp_pa
 def test_only_the_newest_rows_are_shuffled(spark):
     plan = current_versions(landed(spark, [(1, 1, 1, 1)]))._jdf.queryExecution().executedPlan().toString()
     assert plan.index("WindowGroupLimit", plan.index("Exchange")) > 0
+
+
+def test_merges_do_not_pile_up(spark, tmp_path):
+    path = str(tmp_path / "current")
+    for hour in range(7):
+        merge_latest(spark, landed(spark, [(m, 1, hour, hour) for m in range(hour, hour + 3)]), path, "match_id",
+                     upkeep.newest_first(), "season_id")
+    assert read_latest(spark, path).count() == 9
+    assert len({p.parent for p in tmp_path.rglob("merged/*.parquet")}) == 2
