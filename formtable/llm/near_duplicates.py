@@ -11,7 +11,8 @@ threshold; a group is what links reach. The steps:
 3. Neighbourhoods are packed into cells of bounded size, and a signature tree
    per cell finds the similar pairs. A neighbourhood too large for a cell is
    spread over several, and a few of its sets stand in all of them as seeds. What
-   the seeds have not joined is then compared with the rest of the neighbourhood.
+   the seeds have not joined is then compared again, but only where sets share rare
+   shingles: texts that have no more than boilerplate in common do not meet.
 4. Links join sets into groups; each document takes its group's least id.
 """
 
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formtable.llm.components import components
+from formtable.llm.rare_shingles import possible_links
 from formtable.llm.shingles import mixed, shingle_set
 from formtable.llm.signature_tree import SignatureTree, linked
 from formtable.llm.storage import stored
@@ -106,6 +108,10 @@ def _share(parts: Column) -> Column:
     return F.pmod(F.xxhash64("node"), parts).cast("int")
 
 
+def _shared_cell(cells: int) -> Column:
+    return F.concat_ws(":", F.lit("shared"), F.pmod(F.xxhash64("area"), F.lit(cells)))
+
+
 def _first_cells(members: DataFrame) -> DataFrame:
     """Place ``(node, area, n_shingles, weight)`` in a ``cell``.
 
@@ -115,8 +121,7 @@ def _first_cells(members: DataFrame) -> DataFrame:
     total = areas.agg(F.coalesce(F.sum("held"), F.lit(0))).first()[0]
     shared = max(1, math.ceil(2 * total / CELL_SHINGLES))
     placed = members.join(areas.select("area", _parts(F.col("held")).alias("parts")), "area")
-    small = placed.where("parts = 1").withColumn(
-        "cell", F.concat_ws(":", F.lit("shared"), F.pmod(F.xxhash64("area"), F.lit(shared))))
+    small = placed.where("parts = 1").withColumn("cell", _shared_cell(shared))
     large = placed.where("parts > 1")
     order = Window.partitionBy("area").orderBy(F.xxhash64("node"), "node")
     seeds = large.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SEEDS).drop("_n")
@@ -126,25 +131,35 @@ def _first_cells(members: DataFrame) -> DataFrame:
     return small.union(large).withColumns({"side": F.lit(0), "known": F.col("node")})
 
 
-def _further_cells(cells: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of shares of the large areas that ``groups(node, component)`` leaves in several groups.
+def _open_members(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    """Sets of the large areas that ``groups(node, component)`` leaves in several groups, and their group."""
+    members = cells.where("parts > 1").select("node", "area", "n_shingles", "weight").distinct().join(
+        groups, "node", "left").withColumn("known", F.coalesce("component", "node"))
+    several = members.groupBy("area").agg(F.min("known").alias("a"), F.max("known").alias("b")).where("a < b")
+    return members.join(several, "area", "left_semi").select("node", "n_shingles", "weight", "known")
+
+
+def _further_cells(members: DataFrame) -> DataFrame:
+    """Place ``(node, area, n_shingles, weight, known)`` so that all groups of an area meet.
 
-    The largest group of an area is not compared with itself again.
+    Whole small areas share cells. A large area is cut into shares that meet in pairs; its
+    largest group is not compared with itself again.
     """
-    known = F.coalesce("component", "node").alias("known")
-    members = cells.where("parts > 1").select("node", "area", "n_shingles", "weight").distinct().join(
-        groups, "node", "left").select("node", "area", "n_shingles", "weight", known)
     held = members.groupBy("area", "known").agg(F.sum("weight").alias("weight"))
     areas = held.groupBy("area").agg(F.max(F.struct("weight", "known")).alias("main"), F.sum("weight").alias("all"))
-    areas = areas.select("area", F.col("main.known").alias("main"), _parts(F.col("main.weight")).alias("mains"),
-                         _parts(F.col("all") - F.col("main.weight")).alias("others")).where("others > 0")
+    areas = stored(areas.select("area", "all", F.col("main.known").alias("main"), _parts(F.col("main.weight")).alias("mains"),
+                                _parts(F.col("all") - F.col("main.weight")).alias("others")), "further-areas")
+    shared = max(1, math.ceil(2 * (areas.where(F.col("all") <= CELL_SHINGLES).agg(F.sum("all")).first()[0] or 0)
+                              / CELL_SHINGLES))
     placed = members.join(areas, "area").withColumn("is_main", F.col("known") == F.col("main"))
+    small = placed.where(F.col("all") <= CELL_SHINGLES).select(
+        "node", "area", "n_shingles", "known", _shared_cell(shared).alias("cell"), F.lit(0).alias("side"))
     part = F.when(F.col("is_main"), _share(F.col("mains"))).otherwise(F.col("mains") + _share(F.col("others")))
     met = F.sequence(F.when(F.col("is_main"), F.col("mains")).otherwise(0), F.col("mains") + F.col("others") - 1)
-    placed = placed.withColumn("part", part).withColumn("other", F.explode(met))
+    large = placed.where(F.col("all") > CELL_SHINGLES).withColumn("part", part).withColumn("other", F.explode(met))
     cell = F.concat_ws(":", "area", F.least("part", "other"), F.greatest("part", "other"))
-    return placed.select("node", "area", "n_shingles", "known", cell.alias("cell"),
-                         (F.col("part") > F.col("other")).cast("int").alias("side"))
+    return small.union(large.select("node", "area", "n_shingles", "known", cell.alias("cell"),
+                                    (F.col("part") > F.col("other")).cast("int").alias("side")))
 
 
 def _links(texts: DataFrame, cells: DataFrame, width: int, percent: int) -> DataFrame:
@@ -191,8 +206,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
                                                    "row", "left_semi"), "near-texts")
     links = stored(_links(texts, cells, width, percent), "links-in-cells")
     groups = components(links)
-    further = stored(_further_cells(cells, groups), "further-cells")
-    if not further.isEmpty():
+    members = stored(_open_members(cells, groups), "open-sets")
+    if not members.isEmpty():
+        apart = stored(texts.join(members.select(F.col("node").alias("row"), "known").hint("merge"), "row")
+                       .dropDuplicates(["row"]).withColumnRenamed("row", "node"), "open-texts")
+        nodes, possible = possible_links(apart, width, percent)
+        areas = components(possible).select(F.col("node").alias("known"), F.col("component").alias("area"))
+        members = members.join(nodes.select("node"), "node", "left_semi").join(areas, "known")
+        further = stored(_further_cells(members), "further-cells")
         groups = components(links.union(_links(texts, further, width, percent)))
 
     sets = sets.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))

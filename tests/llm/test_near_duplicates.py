@@ -7,6 +7,7 @@ import pytest
 from formtable.llm import near_duplicates
 from formtable.llm.components import components
 from formtable.llm.near_duplicates import near_duplicate_groups
+from formtable.llm.rare_shingles import front_lengths
 from tests.llm.made_up import documents, odd_texts, prose, words
 
 
@@ -61,6 +62,34 @@ def test_same_groups_as_every_pair(spark, monkeypatch, width, percent, cell):
     assert len([i for i in firsts if i and i >= 5000]) == len({r.component_id for r in got if (r.component_id or 0) >= 5000})
 
 
+def test_work_grows_in_proportion_on_boilerplate(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", 24_000)
+    placed, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links",
+                        lambda texts, cells, *rest: placed.append(cells.count()) or links(texts, cells, *rest))
+    boilerplate, rows = prose(77, 80), {}
+    for n in (500, 2000):
+        placed.clear()
+        texts = [(i, f"{boilerplate} {edited(prose(9000 + i, 80), i, 40)}") for i in range(n)]
+        texts.append((n, edited(texts[n // 2][1], 1, 2)))  # one true near copy among them
+        got = near_duplicate_groups(documents(spark, texts), 5, 80).collect()
+        assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(n)} | {n: n // 2}
+        rows[n] = sum(placed)
+    assert rows[2000] < 5 * rows[500]
+
+
+def test_fronts_of_similar_sets_meet():
+    draw = random.Random(3)
+    for percent in (80, 90):
+        for _ in range(3000):
+            a = set(draw.sample(range(60), draw.randrange(1, 40)))
+            b = {x for x in a if draw.random() > 0.1} | set(draw.sample(range(60), draw.randrange(3))) or {0}
+            if 100 * len(a & b) >= percent * len(a | b):
+                small, large = sorted((a, b), key=len)
+                near, far = front_lengths(len(small), percent)[0], front_lengths(len(large), percent)[1]
+                assert set(sorted(small)[:near]) & set(sorted(large)[:far])
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
