@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from formtable.functions.kickoff import parse_kickoff
 from formtable.functions.results import has_known_result
 from formtable.operators.appearances import literal_appearances, team_appearances
 from formtable.operators.versions import current_versions
@@ -33,3 +35,9 @@ def played_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     return current_matches(spark, tables_dir).where(
         has_known_result("winner", "full_time_home", "full_time_away"))
+
+
+def upcoming_matches(spark: SparkSession, tables_dir: str, moment: Column) -> DataFrame:
+    """Current matches that are still planned and kick off at or after ``moment``, with their ``kickoff``."""
+    planned = current_matches(spark, tables_dir).where(F.upper("status").isin("TIMED", "SCHEDULED"))
+    return planned.withColumn("kickoff", parse_kickoff("utc_date")).where(F.col("kickoff") >= moment)

@@ -13,7 +13,7 @@ from formtable.operators import form
 from formtable.operators.appearances import team_appearances
 from formtable.operators.recency import latest_n
 from formtable.operators.versions import distinct_versions, latest_per_key
-from formtable.plans.inputs import appearances, current_matches, played_matches
+from formtable.plans.inputs import appearances, played_matches, upcoming_matches
 from formtable.plans.timelines import rolling_form_of
 from formtable.sources import tables
 
@@ -104,9 +104,8 @@ def match_previews(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt
     Only the past of the teams that are about to play is sorted.
     """
     moment = utc_literal(as_of)
-    upcoming = current_matches(spark, tables_dir).where(F.upper("status").isin("TIMED", "SCHEDULED")).select(
-        "match_id", "competition_id", parse_kickoff("utc_date").alias("kickoff"), "home_id", "away_id",
-        *_pair("home_id", "away_id")).where(F.col("kickoff") >= moment)
+    upcoming = upcoming_matches(spark, tables_dir, moment).select(
+        "match_id", "competition_id", "kickoff", "home_id", "away_id", *_pair("home_id", "away_id"))
 
     teams = upcoming.select(F.explode(F.array("home_id", "away_id")).alias("team_id")).distinct()
     past = appearances(spark, tables_dir).where(F.col("kickoff") < moment).join(teams, "team_id", "left_semi")
