@@ -6,20 +6,21 @@ score is e = 1 / (1 + 10^((a - h) / 400)); the home side gains K (s - e) and
 the away side loses the same, where s is 1, 0.5 or 0 for a home win, draw or
 away win.
 
-A match only touches its two teams, so teams that are never linked through a
-chain of matches have independent ratings. The job first finds those groups
-(connected components of the team graph, by iterated minimum-label
-propagation over the edge list) and then runs the ordered updates for each
-group in its own task with ``applyInPandas``. Within a group the order is
-inherent to the rating and cannot be split further.
+A team's ratings follow from its own results once the ratings its opponents had are
+known. So every pass goes through all teams side by side, each in order of its matches,
+with the opponents' ratings of the pass before, and then tells each opponent what the
+rating was. The first matches are right after the first pass, and errors fade quickly
+from there, as a match passes on less than 3 % of an error in the opponent's rating.
+No task needs more than one team's matches in order, and it reads them as a stream.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtable.functions.kickoff import parse_kickoff
@@ -32,61 +33,60 @@ from formtable.session import checkpointed
 START = 1500.0
 K = 20.0
 SCALE = 400.0
-CHECKPOINT_EVERY = 4
+PASSES_AT_ONCE = 8  # between two looks at how much the ratings still move
+PASSED_ON = "team_id long, kickoff long, match_id long, score double, other_id long, other double, own double"
 
 
-def team_components(edges: DataFrame) -> DataFrame:
-    """``team_id, component``: each team labelled with the smallest id linked to it.
+def _rated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rate teams match by match, and turn every row round for the opponent to read.
 
-    Each round gives every team the smallest label among itself and its
-    neighbours, until no label changes. Lineage is cut with
-    ``checkpoint()`` every few rounds, into the session's checkpoint folder.
+    ``other`` is the opponent's rating before the match, and ``own`` the team's own one,
+    both as last told. ``moved`` is how far the latter was from what it is now, and
+    ``after`` the team's rating after the match.
     """
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    labels = both.select(F.col("src").alias("team_id")).distinct() \
-        .withColumn("component", F.col("team_id"))
-    for round_no in count(1):
-        offered = both.join(labels.withColumnRenamed("team_id", "src"), "src").select(
-            F.col("dst").alias("team_id"), "component")
-        updated = labels.unionByName(offered).groupBy("team_id").agg(
-            F.min("component").alias("component"))
-        if round_no % CHECKPOINT_EVERY == 0:
-            updated = checkpointed(updated)
-        changed = updated.join(labels.withColumnRenamed("component", "before"), "team_id") \
-            .where(F.col("component") != F.col("before")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
-
-
-def ratings_of(matches: DataFrame) -> DataFrame:
+    team, rating = None, START
+    for batch in batches:
+        before, after = np.empty(len(batch)), np.empty(len(batch))
+        for i, (row_team, score, other) in enumerate(zip(batch["team_id"], batch["score"], batch["other"])):
+            if row_team != team:
+                team, rating = row_team, START
+            before[i] = rating
+            rating += K * (score - 1.0 / (1.0 + 10.0 ** ((other - rating) / SCALE)))
+            after[i] = rating
+        yield pd.DataFrame({
+            "team_id": batch["other_id"], "kickoff": batch["kickoff"], "match_id": batch["match_id"],
+            "score": 1.0 - batch["score"], "other_id": batch["team_id"], "other": before, "own": batch["other"],
+            "moved": np.abs(before - batch["own"]), "after": after})
+
+
+def ratings_of(matches: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Ratings after the last match of every team in ``matches``.
 
-    Input columns: ``match_id, kickoff, home_id, away_id, score`` (1, 0.5, 0).
+    Input columns: ``match_id, kickoff, home_id, away_id, score`` (1, 0.5, 0), none null.
+    Passes end when no rating moves by more than ``tolerance``. A match of a team against
+    itself counts for both sides and leaves the rating as it is.
     """
-    start, k, scale = START, K, SCALE
-
-    def rate(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["kickoff", "match_id"], kind="mergesort")
-        rating: dict[int, float] = {}
-        played: dict[int, int] = {}
-        for home, away, s in zip(group["home_id"].to_numpy(), group["away_id"].to_numpy(),
-                                 group["score"].to_numpy()):
-            h, a = rating.get(home, start), rating.get(away, start)
-            delta = k * (s - 1.0 / (1.0 + 10.0 ** ((a - h) / scale)))
-            rating[home], rating[away] = h + delta, a - delta
-            played[home] = played.get(home, 0) + 1
-            played[away] = played.get(away, 0) + 1
-        return pd.DataFrame({"team_id": list(rating), "rating": list(rating.values()),
-                             "matches": [played[t] for t in rating]})
-
-    comps = team_components(matches.select(F.col("home_id").alias("a"),
-                                           F.col("away_id").alias("b")))
-    tagged = matches.join(comps.withColumnRenamed("team_id", "home_id"), "home_id")
-    return tagged.groupBy("component").applyInPandas(
-        rate, "team_id long, rating double, matches long")
+    def side(own: str, other: str, score: Column) -> Column:
+        return F.struct(F.col(own).cast("long").alias("team_id"), F.unix_micros("kickoff").alias("kickoff"),
+                        F.col("match_id").cast("long").alias("match_id"), score.cast("double").alias("score"),
+                        F.col(other).cast("long").alias("other_id"), F.lit(START).alias("other"), F.lit(START).alias("own"))
+
+    sides = F.array(side("home_id", "away_id", F.col("score")), side("away_id", "home_id", 1 - F.col("score")))
+    told = checkpointed(matches.where("home_id <> away_id").select(F.inline(sides)))
+    columns = told.columns
+    while True:
+        for _ in range(PASSES_AT_ONCE):
+            in_order = told.select(columns).repartition("team_id").sortWithinPartitions("team_id", "kickoff", "match_id")
+            told = in_order.mapInPandas(_rated, f"{PASSED_ON}, moved double, after double")
+        told = checkpointed(told)
+        moved = told.agg(F.max("moved")).first()[0]
+        if moved is None or moved <= tolerance:
+            break
+    rated = told.select(F.col("other_id").alias("team_id"), F.struct("kickoff", "match_id").alias("at"), "after", F.lit(1).alias("n"))
+    alone = matches.where("home_id = away_id").select(
+        F.col("home_id").cast("long").alias("team_id"), F.lit(None).alias("at"), F.lit(START).alias("after"), F.lit(2).alias("n"))
+    return rated.unionByName(alone).groupBy("team_id").agg(
+        F.coalesce(F.max_by("after", "at"), F.lit(START)).alias("rating"), F.sum("n").alias("matches"))
 
 
 def team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from formtable.plans import ratings
@@ -38,11 +40,20 @@ def test_ratings_equal_sequential_pass(spark, request, which):
         assert abs(got[team][0] - rating) < 1e-6
 
 
-def test_components_split_unlinked_teams(spark):
-    # Made-up matches: teams 1-2-3 are linked, 7-8 form their own group.
-    edges = spark.createDataFrame([(1, 2), (2, 3), (8, 7)], "a long, b long")
-    comps = dict(ratings.team_components(edges).collect())
-    assert comps == {1: 1, 2: 1, 3: 1, 7: 7, 8: 7}
+def test_ratings_of_long_chains_ties_and_odd_matches(spark):
+    # Made-up matches: three teams in 240 close games, two at the same moment, and a pair linked with nobody.
+    start = dt.datetime(2024, 1, 1)
+    rows = [(i, start + dt.timedelta(days=i // 2), 1 + i % 3, 1 + (i + 1 + i % 2) % 3, (i * 7 % 3) / 2) for i in range(240)]
+    rows += [(900, start, 7, 8, 1.0), (901, start, 8, 7, 1.0)]
+    rows = [r for r in rows if r[2] != r[3]]
+    itself = (902, start, 9, 9, 1.0)
+    matches = spark.createDataFrame([*rows, itself], "match_id long, kickoff timestamp, home_id long, away_id long, score double")
+    got = {r.team_id: (r.rating, r.matches) for r in ratings.ratings_of(matches).collect()}
+    want = sequential(rows) | {9: (1500.0, 2)}
+    assert got.keys() == want.keys()
+    for team, (rating, n) in want.items():
+        assert got[team] == (pytest.approx(rating, abs=1e-8), n)
+    assert ratings.ratings_of(matches.limit(0)).count() == 0
 
 
 def test_rank_descending_equals_window_rank(spark):
