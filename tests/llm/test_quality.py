@@ -35,3 +35,13 @@ def test_report_keeps_no_document_that_fails_itself(spark, small_dir):
     got = document_quality(spark, small_dir)
     assert got.where("kept and base_failed").count() == 0 and got.where("kept").count() > 0
     assert got.count() == spark.read.parquet(f"{small_dir}/documents.parquet").count()
+
+
+def test_report_rejects_good_documents_of_a_bad_host(spark, tmp_path):
+    # Made-up hosts: nine in ten documents of one are full of symbols, which alone rejects no document.
+    rows = [(i, prose(i, 80) + " #|#" * (40 if i % 10 and i < 200 else 0), None, "bad" if i < 200 else f"good{i % 3}")
+            for i in range(800)] + [(900, prose(900, 80), None, None), (901, "short", None, "good1")]
+    rows = [(i, " ".join(f"{w}{k}" for k, w in enumerate(words(t))) if t != "short" else t, lang, host) for i, t, lang, host in rows]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.base_failed, r.kept) for r in document_quality(spark, str(tmp_path)).collect()}
+    assert got == {i: (t == "short", t != "short" and host != "bad") for i, t, _, host in rows}

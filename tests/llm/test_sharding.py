@@ -1,6 +1,8 @@
 """Shards of nearly equal bytes: sizes, slots and equal texts."""
 
+import random
 from collections import defaultdict
+from itertools import accumulate
 
 from formtable.llm import sharding
 from formtable.llm.sharding import document_shards, shard_by_bytes
@@ -51,3 +53,17 @@ def test_report_shards_whole_documents(spark, small_dir, monkeypatch):
     assert dealt[0].drop("shard", "slot").columns == docs.columns
     want = docs.selectExpr("doc_id", "octet_length(text) + 1L", "crc32(text)")
     assert sorted(map(tuple, got.select("doc_id", "size", "text_crc32").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_splitters_stand_where_a_plain_count_puts_them(spark):
+    draw = random.Random(3)
+    # Made-up keys that crowd into few prefixes; one row holds a tenth of all bytes.
+    rows = [(f"{draw.choice(['00a', '00b', 'fff'])}{draw.getrandbits(180):045x}", draw.randrange(1, 200)) for _ in range(3000)]
+    rows.append((f"7{0:047x}", sum(size for _, size in rows) // 9))
+    found = sharding.find_splitters(spark.createDataFrame(rows, "key string, size long"), 7)
+    total = sum(size for _, size in rows)
+    assert len(found) == 6 and found == sorted(found)
+    for i, splitter in enumerate(found, 1):
+        off = abs(sum(size for key, size in rows if key < splitter) - total * i / 7)
+        nearest = min(abs(below - total * i / 7) for below in accumulate((size for _, size in sorted(rows)), initial=0))
+        assert off <= max(nearest, sharding.GROUP_TOLERANCE * total / 7)

@@ -1,5 +1,6 @@
 """Toxicity: quality on rows kept from learning, disguised spellings, odd rows."""
 
+import math
 import random
 
 from formtable.llm.toxicity import Matcher, document_toxicity, learn_toxicity, toxicity_score
@@ -65,3 +66,21 @@ def test_held_out_quality(spark, mid_dir):
         "avg(cast(predicted = toxic as int)) right", "sum(toxic) toxic",
         "sum(case when toxic = 1 then predicted end) found").first()
     assert row.right >= 0.95 and row.found >= 0.8 * row.toxic
+
+
+def plain_strength(text, weights, exceptions):
+    """At every word's start, the weight of the longest entry or exception that stands there."""
+    entries = weights | dict.fromkeys(exceptions, 0.0)
+    starts = [i for i in range(len(text)) if i == 0 or not text[i - 1].isalpha()]
+    here = [max((e for e in entries if text.startswith(e, i)), key=len, default=None) for i in starts]
+    return sum(entries[e] for e in here if e) / (1 + math.log10(1 + len(text) / 100))
+
+
+def test_matcher_equals_a_plain_search():
+    draw = random.Random(5)
+    weights = {"".join(draw.choices("abc", k=draw.randrange(2, 6))): draw.uniform(0.5, 4) for _ in range(60)}
+    exceptions = tuple("".join(draw.choices("abc ", k=7)).strip() + "c" for _ in range(20))
+    matcher = Matcher(weights, exceptions)
+    for _ in range(300):
+        text = "".join(draw.choices("aabbcc -", k=draw.randrange(1, 200)))
+        assert math.isclose(matcher.strength(text), plain_strength(text, weights, exceptions), abs_tol=1e-9)

@@ -2,8 +2,9 @@
 
 import math
 import random
+from collections import Counter
 
-from formtable.llm.url_filter import judge_urls, learn_url_filter
+from formtable.llm.url_filter import judge_urls, learn_url_filter, with_features
 
 
 def url(i):
@@ -48,3 +49,25 @@ def test_nothing_to_learn_from(spark):
     model = learn_url_filter(spark.createDataFrame([], "url string, unwanted int"))
     assert judge_urls(spark.createDataFrame([("http://a.b/",)], "url string"), model).first().verdict == "allow"
     assert judge_urls(spark.createDataFrame([], "url string"), model).count() == 0
+
+
+def plain_features(text):
+    text = text or ""
+    rest = text.split("://", 1)[1] if "://" in text else ""
+    host = min((rest.split(c, 1)[0] for c in "/?#"), key=len)
+    path = min((rest[len(host):].split(c, 1)[0] for c in "?#"), key=len)
+    query = text.split("?", 1)[1].split("#", 1)[0] if "?" in text else ""
+    n = max(1, len(text))
+    return (len(text), path.count("/"), sum(c in "0123456789" for c in text) / n,
+            -sum(k / n * math.log2(k / n) for k in Counter(text).values()), query.count("="), text.count("-"),
+            ".".join(host.lower().split(".")[-2:]))
+
+
+def test_features_equal_plain_ones(spark):
+    urls = [url(i)[0] for i in range(40)] + [None, "", "x", "http://A.b.C/d//e-f/?a=1&b=2#c=3", "http://h?x=/y", "s://h#?a=b",
+                                             "http://\u00fc.test/\U0001f600/1", "a=b?c=d"]
+    names = ["chars", "depth", "digits", "entropy", "parameters", "hyphens", "suffix"]
+    for r in with_features(spark.createDataFrame([(u,) for u in urls], "url string")).collect():
+        *numbers, suffix = plain_features(r.url)
+        assert r.suffix == suffix
+        assert all(math.isclose(r[name], want, abs_tol=1e-9) for name, want in zip(names, numbers)), r.url
