@@ -71,10 +71,11 @@ def _spans(text: Column, rule: SecretRule, place: int) -> Column:
 
 def build_index(texts: DataFrame, trigrams: list[str]) -> DataFrame:
     """Postings ``(trigram, row)`` of ``texts(row, text)`` for the given triples, as a stored table."""
-    lower = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(lower, F.lit(t)), F.lit(t)) for t in trigrams]))
+    # A step of its own, so that each text is put in lower case once and not for every triple.
+    lower = texts.select("row", F.lower("text").alias("lower"))
+    held = F.array_compact(F.array(*[F.when(F.contains("lower", F.lit(t)), F.lit(t)) for t in trigrams]))
     # The outer form keeps Spark from searching every text a second time to skip the empty lists.
-    postings = texts.select("row", held.alias("held")).select("row", F.explode_outer("held").alias("trigram"))
+    postings = lower.select("row", held.alias("held")).select("row", F.explode_outer("held").alias("trigram"))
     return stored(postings.where("trigram is not null"), "trigram-index")
 
 
