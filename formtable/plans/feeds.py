@@ -21,6 +21,7 @@ from formtable.session import new_work_dir
 from formtable.sources import tables
 from formtable.sources.payloads import (body_problem, comparable, decode_documents,
                                         decode_payloads, encode_documents, null_match_leaves)
+from formtable.sources.published import publish
 
 OK_STATUS = 200
 SPLIT = dt.datetime(2025, 6, 15)
@@ -258,9 +259,9 @@ def run_refresh_and_publish(spark: SparkSession, tables_dir: str, out_dir: str,
     """Weekly job: refresh snapshots, flatten the chosen documents, publish overall form.
 
     Everything is stored under fixed names in ``out_dir``: the decision, the
-    snapshots and the published form, whose path is returned. Each write replaces
-    what it is about, so a run stopped midway and started again in the same
-    folder publishes the same table.
+    snapshots and the published form (``read_published``), whose new version's path
+    is returned. Each write replaces what it is about, so a run stopped midway and
+    started again in the same folder publishes the same table.
     """
     current, incoming = _split(spark, tables_dir, split, as_of, keep=("payload", "doc"))
     decision = snapshots.refresh_decision(current, incoming, utc_literal(as_of), ttl_days,
@@ -273,10 +274,7 @@ def run_refresh_and_publish(spark: SparkSession, tables_dir: str, out_dir: str,
     flat = flat_elements(docs).where(F.col("match_id").isNotNull())
     matches = latest_per_key(flat, ["match_id"], newest_first("fetch_id"))
     overall = form.overall_form_of(team_appearances(matches), n)
-    published = f"{out_dir}/overall_form"
-    overall.withColumn("team_id", F.col("team_id").cast("bigint")) \
-        .write.mode("overwrite").parquet(published)
-    return published
+    return publish(overall.withColumn("team_id", F.col("team_id").cast("bigint")), f"{out_dir}/overall_form")
 
 
 def refresh_and_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
