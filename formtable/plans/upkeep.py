@@ -14,16 +14,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtable.functions.kickoff import utc_literal
+from formtable.functions.kickoff import kickoff_month, utc_literal
 from formtable.session import new_work_dir
 from formtable.sources import tables
 from formtable.sources.latest_table import finish_merge, merge_latest, read_latest, read_table
 
 BATCH = "batch_number"
-SEASON = "season_id"  # the stored table is partitioned by it: a week touches few seasons
+SEASON = "season_id"
 INITIAL = dt.datetime(1, 1, 1)  # stands for the initial load among the recorded batches
 UPSERT_COLUMNS = ["match_id", "last_updated", "status", "winner", "full_time_home",
                   "full_time_away", "ingested_at"]
+STORED_COLUMNS = [*UPSERT_COLUMNS, SEASON, "utc_date"]
 
 
 def newest_first() -> list:
@@ -48,7 +49,8 @@ def run_upsert(spark: SparkSession, fixtures: DataFrame, store: str, initial_cut
                step: dt.timedelta) -> str:
     """Load rows landed before ``initial_cut``, then merge later rows batch by batch.
 
-    Returns the path of the stored current-matches table. Another run with the
+    Returns the path of the stored current-matches table, which is partitioned by month of
+    kick-off: a week touches few months, however many competitions there are. Another run with the
     same ``store`` starts again from the last committed batch, because more rows
     of its period may have landed since, and takes all later ones.
     """
@@ -57,7 +59,7 @@ def run_upsert(spark: SparkSession, fixtures: DataFrame, store: str, initial_cut
     start = max(done_batches(spark, progress), default=INITIAL)
     if start == INITIAL:
         merge_latest(spark, fixtures.where(F.col("ingested_at") < utc_literal(initial_cut)),
-                     table, "match_id", newest_first(), SEASON)
+                     table, "match_id", newest_first(), kickoff_month("utc_date"))
         record_batch(spark, progress, INITIAL)
         start = initial_cut
     landed = f"{store}/_landed"
@@ -67,7 +69,7 @@ def run_upsert(spark: SparkSession, fixtures: DataFrame, store: str, initial_cut
         return table
     for number in sorted(r[0] for r in later.select(BATCH).distinct().collect()):
         batch = later.where(F.col(BATCH) == F.lit(number)).drop(BATCH)
-        merge_latest(spark, batch, table, "match_id", newest_first(), SEASON)
+        merge_latest(spark, batch, table, "match_id", newest_first(), kickoff_month("utc_date"))
         record_batch(spark, progress, start + step * number)
     return table
 
@@ -93,5 +95,6 @@ def fixtures_upsert(spark: SparkSession, tables_dir: str,
                     step: dt.timedelta = dt.timedelta(weeks=1)) -> DataFrame:
     """Stored current matches after the initial load and every weekly merge."""
     store = new_work_dir(spark, "fixtures-upsert")
-    table = run_upsert(spark, tables.fixtures(spark, tables_dir), store, initial_cut, step)
+    fixtures = tables.fixtures(spark, tables_dir).select(*STORED_COLUMNS)
+    table = run_upsert(spark, fixtures, store, initial_cut, step)
     return read_latest(spark, table).select(*UPSERT_COLUMNS)

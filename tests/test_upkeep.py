@@ -104,3 +104,11 @@ def test_merges_do_not_pile_up(spark, tmp_path):
                      upkeep.newest_first(), "season_id")
     assert read_latest(spark, path).count() == 9
     assert len({p.parent for p in tmp_path.rglob("merged/*.parquet")}) == 2
+
+
+def test_a_week_of_many_seasons_touches_few_partitions(spark, tmp_path):
+    # Made-up matches of 60 seasons, all in one month.
+    fixtures = landed(spark, [(m, m, hour, hour) for m in range(60) for hour in (1, 40)])
+    table = upkeep.run_upsert(spark, fixtures, str(tmp_path), dt.datetime(2024, 3, 2), dt.timedelta(weeks=1))
+    assert read_latest(spark, table).count() == 60
+    assert len({p.parent for p in tmp_path.glob("current/part=*/*.parquet")}) == 1
