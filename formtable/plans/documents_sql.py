@@ -14,5 +14,4 @@ SELECT competition_id, season_id, strftime(date_trunc('week', """ + kickoff('utc
          AS last
 FROM cur GROUP BY ALL"""
 
-FEED_SINK_SQL = "WITH " + CURRENT_CTE + """
-SELECT competition_id, count(*) AS match_count FROM cur GROUP BY competition_id"""
+FEED_SINK_SQL = f"SELECT competition_id, season_id, date_from, match_count FROM ({FIXTURES_TO_DOCUMENTS_SQL})"
