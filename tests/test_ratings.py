@@ -9,6 +9,7 @@ import pytest
 from formtable.plans import ratings
 from formtable.plans.match_stats_sql import PLAYED
 from formtable.plans.reference_sql import kickoff
+from formtable.session import checkpointed
 from tests.compare import duck
 
 
@@ -56,6 +57,26 @@ def test_ratings_of_long_chains_ties_and_odd_matches(spark):
     assert ratings.ratings_of(matches.limit(0)).count() == 0
 
 
+def test_one_pass_rates_leagues_and_cups_take_a_few(spark, monkeypatch):
+    # Made-up matches: two leagues of six teams, without and with a cup match between them every tenth time.
+    start, looks = dt.datetime(2024, 1, 1), []
+    monkeypatch.setattr(ratings, "checkpointed", lambda df: looks.append(1) or checkpointed(df))
+    for cup in (False, True):
+        rows = []
+        for i in range(600):
+            league, home = i % 2, i // 2 % 6
+            away = (home + 1 + i % 5) % 6
+            other = 1 - league if cup and i % 10 == 0 else league
+            rows.append((i, start + dt.timedelta(hours=i), 10 * league + home, 10 * other + away, (i * 7 % 3) / 2, 9 if other != league else league))
+        schema = "match_id long, kickoff timestamp, home_id long, away_id long, score double, competition_id long"
+        want = sequential([r[:5] for r in rows])
+        for most in (10_000, 100):  # the second time, each league is split
+            looks.clear()
+            got = {r.team_id: (r.rating, r.matches) for r in ratings.ratings_of(spark.createDataFrame(rows, schema), most=most).collect()}
+            assert got == {team: (pytest.approx(rating, abs=1e-7), n) for team, (rating, n) in want.items()}
+            assert cup or most == 100 or len(looks) == 2  # the input, and one pass
+
+
 def test_rank_descending_equals_window_rank(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
