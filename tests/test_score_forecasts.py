@@ -9,9 +9,11 @@ from collections import defaultdict
 import pytest
 
 from formtable.functions.kickoff import parse_kickoff
+from formtable.plans import score_forecasts as forecasts
 from formtable.plans.inputs import played_matches
 from formtable.plans.match_history import match_previews
 from formtable.plans.score_forecasts import goals_expected, result_chances, score_forecasts, team_strengths
+from formtable.session import checkpointed
 
 
 def solved(matches, home_mean, away_mean):
@@ -83,3 +85,18 @@ def test_chances_of_even_lopsided_and_goalless_matches(spark):
         assert have == pytest.approx(chances(home, away), rel=1e-6)
     assert got[3] == (0.0, 1.0, 0.0)
     assert got[4] is None or set(got[4]) == {None}
+
+
+@pytest.mark.parametrize("cups, most, passes", [(0, 100_000, 1), (4, 100_000, 6), (4, 50, 12)])
+def test_leagues_are_solved_at_once_and_cups_or_split_leagues_take_a_few_looks(spark, monkeypatch, cups, most, passes):
+    # Made-up matches: two leagues of six teams, and cup matches between them.
+    looks = []
+    monkeypatch.setattr(forecasts, "checkpointed", lambda df: looks.append(1) or checkpointed(df))
+    rows = [(10 * league + i, 10 * league + j, (i * j + league) % 4, (i + j) % 3, league)
+            for league in (0, 1) for i in range(6) for j in range(6) if i != j] * 4
+    rows += [(i, 10 + i, 2, i % 2, 9) for i in range(3)] * cups
+    attack, defence = solved([r[:4] for r in rows], 1.5, 1.0)
+    past = spark.createDataFrame(rows, "home_id long, away_id long, full_time_home int, full_time_away int, competition_id long")
+    got = {r.team_id: (r.attack, r.defence) for r in team_strengths(goals_expected(past, 1.5, 1.0, most)).collect()}
+    assert got == {t: (pytest.approx(attack[t], rel=2e-4), pytest.approx(defence[t], rel=2e-4)) for t in attack}
+    assert len(looks) <= passes, len(looks)
