@@ -26,14 +26,15 @@ from pyspark.sql import functions as F
 from formtable.functions.kickoff import parse_kickoff
 from formtable.functions.results import AWAY_WIN, DRAW, HOME_WIN
 from formtable.operators.ranking import rank_descending
-from formtable.operators.team_groups import MOST, with_groups
-from formtable.plans.form_reports import overall_form
+from formtable.operators.team_groups import with_groups
+from formtable.plans.form_reports import overall_form_of_matches
 from formtable.plans.inputs import played_matches
 from formtable.session import checkpointed
 
 START = 1500.0
 K = 20.0
 SCALE = 400.0
+MOST = 10_000_000  # matches in a group; they are read as a stream, so this bounds a task's time, and a split costs many passes
 PASSES_AT_ONCE = 8  # at most, between two looks at how much the ratings still move
 MATCH = ("team_group long, kickoff long, match_id long, team_id long, other_id long, other_group long, "
          "score double, other double, own double")
@@ -112,15 +113,23 @@ def ratings_of(matches: DataFrame, tolerance: float = 1e-9, most: int = MOST) ->
         F.coalesce(F.max_by("after", "at"), F.lit(START)).alias("rating"), F.sum("n").alias("matches"))
 
 
-def team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Elo ratings of every team from current played matches with both ids and a kick-off."""
-    m = played_matches(spark, tables_dir).where(
-        F.col("home_id").isNotNull() & F.col("away_id").isNotNull())
+def _played(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current played matches with what form and ratings need of them, worked out once."""
+    return checkpointed(played_matches(spark, tables_dir).select(
+        "match_id", "competition_id", parse_kickoff("utc_date").alias("kickoff"), "home_id", "home_name", "away_id", "away_name",
+        "winner", "full_time_home", "full_time_away"))
+
+
+def _ratings_of_played(played: DataFrame) -> DataFrame:
     score = (F.when(F.col("winner") == HOME_WIN, 1.0).when(F.col("winner") == DRAW, 0.5)
              .when(F.col("winner") == AWAY_WIN, 0.0))
-    m = m.select("match_id", parse_kickoff("utc_date").alias("kickoff"), "home_id", "away_id",
-                 "competition_id", score.alias("score")).where(F.col("kickoff").isNotNull())
-    return ratings_of(m)
+    return ratings_of(played.where("home_id is not null and away_id is not null and kickoff is not null").select(
+        "match_id", "kickoff", "home_id", "away_id", "competition_id", score.alias("score")))
+
+
+def team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elo ratings of every team from current played matches with both ids and a kick-off."""
+    return _ratings_of_played(_played(spark, tables_dir))
 
 
 def form_vs_rating(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -133,9 +142,10 @@ def form_vs_rating(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFram
     teams playing below it. The join is on the unique team id; both ranks are
     distributed running sums, never a window over all teams.
     """
-    recent = overall_form(spark, tables_dir, n).select("team_id", "team", "pctg")
-    strength = team_ratings(spark, tables_dir).select("team_id", "rating", "matches")
-    both = recent.join(strength, "team_id")
+    played = _played(spark, tables_dir)
+    recent = overall_form_of_matches(played, n).select("team_id", "team", "pctg")
+    strength = _ratings_of_played(played).select("team_id", "rating", "matches")
+    both = checkpointed(recent.join(strength, "team_id"))  # else each rank would work out form and ratings anew
     ranked = rank_descending(rank_descending(both, "pctg", "form_rank"), "rating", "rating_rank")
     return ranked.select("team_id", "team", "pctg", "form_rank", "rating", "rating_rank",
                          (F.col("rating_rank") - F.col("form_rank")).alias("rank_gap"),

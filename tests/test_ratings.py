@@ -109,3 +109,7 @@ def test_form_vs_rating_joins_and_ranks(spark, request, which):
         assert r.form_rank == 1 + sum(x.pctg > r.pctg for x in rows)
         assert r.rating_rank == 1 + sum(x.rating > r.rating for x in rows)
         assert r.rank_gap == r.rating_rank - r.form_rank
+
+
+def test_form_vs_rating_ranks_finished_rows(spark, mid_dir):
+    assert not ratings.form_vs_rating(spark, mid_dir).inputFiles()  # the ranks do not read the matches again
