@@ -29,17 +29,20 @@ def goals_expected(past: DataFrame, home_mean: float, away_mean: float, most: in
     """A row for each two teams that met, with ``scorer_id, conceder_id`` and the groups of both teams.
 
     ``expected`` is what an average scorer would have scored against an average conceder, and
-    ``goals`` what it did score. ``competition_id``, if known, decides with ``most`` how teams are grouped.
+    ``goals`` what it did score. ``competition_id``, if known, decides how teams are
+    grouped, with about ``most`` pairs of teams in a group at most.
     """
-    def side(scorer: str, conceder: str, expected: float, goals: str) -> Column:
+    def side(scorer: str, conceder: str, mean: float, goals: str) -> Column:
         return F.struct(F.col(f"{scorer}_id").cast("long").alias("scorer_id"), F.col(f"{conceder}_id").cast("long").alias("conceder_id"),
                         F.col(f"{scorer}_group").alias("scorer_group"), F.col(f"{conceder}_group").alias("conceder_group"),
-                        F.lit(expected).alias("expected"), F.col(goals).cast("double").alias("goals"))
+                        (F.lit(mean) * F.col("n")).alias("expected"), F.col(goals).cast("double").alias("goals"))
 
     if "competition_id" not in past.columns:
         past = past.withColumn("competition_id", F.lit(0))
+    met = past.groupBy("home_id", "away_id", "competition_id").agg(
+        F.count("*").alias("n"), F.sum("full_time_home").alias("full_time_home"), F.sum("full_time_away").alias("full_time_away"))
     sides = F.array(side("home", "away", home_mean, "full_time_home"), side("away", "home", away_mean, "full_time_away"))
-    return with_groups(past, most).select(F.inline(sides)).groupBy("scorer_id", "conceder_id", "scorer_group", "conceder_group").agg(
+    return with_groups(met, most).select(F.inline(sides)).groupBy("scorer_id", "conceder_id", "scorer_group", "conceder_group").agg(
         F.sum("expected").alias("expected"), F.sum("goals").alias("goals"))
 
 

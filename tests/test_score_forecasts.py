@@ -87,7 +87,7 @@ def test_chances_of_even_lopsided_and_goalless_matches(spark):
     assert got[4] is None or set(got[4]) == {None}
 
 
-@pytest.mark.parametrize("cups, most, passes", [(0, 100_000, 1), (4, 100_000, 6), (4, 50, 12)])
+@pytest.mark.parametrize("cups, most, passes", [(0, 40, 1), (4, 40, 6), (4, 20, 12)])
 def test_leagues_are_solved_at_once_and_cups_or_split_leagues_take_a_few_looks(spark, monkeypatch, cups, most, passes):
     # Made-up matches: two leagues of six teams, and cup matches between them.
     looks = []
