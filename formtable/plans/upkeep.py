fixtures_upsert: read only the partitions that a weekly merge touches

Symptom: each weekly merge read the whole stored table twice, once to find the batch's matches and once to pick the months to rewrite.
Evidence: with 135,000 matches a run read 14.9 million rows in 389 scans and 1,105 stages; with 1.35 million matches it read 153 million rows.
Fix: the stored partition of every landed match is looked up once for all batches, and a merge names its partitions in the filter, so Spark opens no others.
Effect: at 1 GB of input CPU 1495 -> 1368 s, shuffle 7.40 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 27.65 -> 4.80 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7339 -> 4586 s, shuffle 73.99 -> 45.28 GB, spill 0.00 -> 0.00 GB, read 169.40 -> 28.41 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 738 -> 587 MB; with hot keys, at 1 GB of input CPU 1659 -> 1512 s, shuffle 7.40 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 27.65 -> 4.80 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtable.functions.kickoff import kickoff_month, utc_literal
+from formtable.operators.versions import latest_per_key
 from formtable.session import new_work_dir
 from formtable.sources import tables
-from formtable.sources.latest_table import finish_merge, merge_latest, read_latest, read_table
+from formtable.sources.latest_table import finish_merge, merge_latest, read_latest, read_table, with_parts
 
 BATCH = "batch_number"
 SEASON = "season_id"
@@ -63,30 +64,32 @@ def run_upsert(spark: SparkSession, fixtures: DataFrame, store: str, initial_cut
         record_batch(spark, progress, INITIAL)
         start = initial_cut
     landed = f"{store}/_landed"
-    land_in_batches(fixtures, start, step, landed)
+    land_in_batches(spark, fixtures, start, step, table, landed)
     later = read_table(spark, landed)
     if later is None or BATCH not in later.columns:
         return table
     for number in sorted(r[0] for r in later.select(BATCH).distinct().collect()):
         batch = later.where(F.col(BATCH) == F.lit(number)).drop(BATCH)
-        merge_latest(spark, batch, table, "match_id", newest_first(), kickoff_month("utc_date"))
+        merge_latest(spark, batch, table, "match_id", newest_first(), None)
         record_batch(spark, progress, start + step * number)
     return table
 
 
-def land_in_batches(fixtures: DataFrame, first: dt.datetime, step: dt.timedelta,
-                    path: str) -> None:
-    """Write the rows landed from ``first`` on, partitioned by batch number.
+def land_in_batches(spark: SparkSession, fixtures: DataFrame, first: dt.datetime, step: dt.timedelta,
+                    table: str, path: str) -> None:
+    """Write the newest row of each match in each batch landed from ``first`` on, partitioned by batch number.
 
     One scan of ``fixtures`` replaces a filtered scan per batch: each merge
-    then reads only its own partition. A batch with many rows is split over
+    then reads only its own partition. The rows know in which partitions of ``table`` they
+    belong, so that each merge reads only those. A batch with many rows is split over
     several tasks and files.
     """
     step_us = int(step.total_seconds() * 1_000_000)
     origin = utc_literal(first)
     number = F.floor((F.unix_micros("ingested_at") - F.unix_micros(origin)) / F.lit(step_us))
-    (fixtures.where(F.col("ingested_at") >= origin)
-     .withColumn(BATCH, number.cast("bigint")).hint("rebalance", BATCH)
+    rows = fixtures.where(F.col("ingested_at") >= origin).withColumn(BATCH, number.cast("bigint"))
+    newest = latest_per_key(rows, ["match_id", BATCH], newest_first())
+    (with_parts(spark, newest, table, "match_id", kickoff_month("utc_date")).hint("rebalance", BATCH)
      .write.mode("overwrite").partitionBy(BATCH).parquet(path))
 
 

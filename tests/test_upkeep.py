@@ -8,7 +8,7 @@ from formtable.operators.versions import current_versions
 from formtable.plans import upkeep
 from formtable.plans.upkeep_sql import FIXTURES_UPSERT_SQL
 from formtable.sources import tables
-from formtable.sources.latest_table import finish_merge, merge_latest, read_latest
+from formtable.sources.latest_table import finish_merge, merge_latest, read_latest, with_parts
 from tests.compare import assert_same, duck
 
 
@@ -112,3 +112,25 @@ def test_a_week_of_many_seasons_touches_few_partitions(spark, tmp_path):
     table = upkeep.run_upsert(spark, fixtures, str(tmp_path), dt.datetime(2024, 3, 2), dt.timedelta(weeks=1))
     assert read_latest(spark, table).count() == 60
     assert len({p.parent for p in tmp_path.glob("current/part=*/*.parquet")}) == 1
+
+
+def test_placed_rows_are_merged_without_reading_other_partitions(spark, tmp_path):
+    path, order = str(tmp_path / "current"), upkeep.newest_first()
+
+    def versions(*rows):
+        return spark.createDataFrame(rows, "match_id long, month string, last_updated long")
+
+    merge_latest(spark, versions((1, "a", 1), (2, "b", 1)), path, "match_id", order, "month")
+    # Match 1 stays where it is stored, and all rows of the new match 3 go to one place. Rows without an id are not one match.
+    later = versions((1, "b", 2), (3, "c", 2), (3, "a", 3), (3, None, 4), (None, "a", 2), (None, "c", 3), (None, None, 3))
+    placed = sorted(map(tuple, with_parts(spark, later, path, "match_id", "month").collect()), key=str)
+    assert placed == sorted([(1, "b", 2, "pa"), (3, "c", 2, "pa"), (3, "a", 3, "pa"), (3, None, 4, "pa"), (None, "a", 2, "pa"),
+                             (None, "c", 3, "pc"), (None, None, 3, "p")], key=str)
+    (other,) = tmp_path.glob("current/part=pb/*.parquet")
+    whole = other.read_bytes()
+    other.write_bytes(b"damaged for this test")
+    other.with_name(f".{other.name}.crc").unlink()
+    updates = spark.createDataFrame([r for r in placed if r[0]], "match_id long, month string, last_updated long, part string")
+    merge_latest(spark, updates, path, "match_id", order, None)
+    other.write_bytes(whole)
+    assert sorted(map(tuple, read_latest(spark, path).collect())) == [(1, "b", 2), (2, "b", 1), (3, None, 4)]
