schema_drift: check the kind of a JSON value without naming its schema

Symptom: comparing fetched bodies with the feed schema took far more CPU than parsing them.
Evidence: over 9,038 bodies one stage took 191 s of executor CPU; for each object and list it had Spark work out, twice, the schema of everything below.
Fix: each value is read as the kind that it should be, which gives null for any other, and field names are read without copying their values.
Effect: at 1 GB of input CPU 826 -> 482 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 85 -> 49 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4222 -> 2306 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 219 -> 140 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 776 -> 459 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 69 -> 41 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -23,13 +23,12 @@ def _problem(path: Column, problem: str) -> Column:
     return F.struct(path.alias("path"), F.lit(problem).alias("problem"))
 
 
-def _wrong_leaf(value: Column, declared: DataType) -> Column:
-    """Whether a value is none that a number or text field can take; null for a missing one."""
-    kind = F.schema_of_variant(value)
+def _wrong_leaf(root: Column, at: str, declared: DataType) -> Column:
+    """Whether the value at ``at`` is none that a number or text field can take; false for a missing one."""
     if not isinstance(declared, IntegerType):
-        return kind.rlike("^(OBJECT|ARRAY)")
-    fits = F.try_variant_get(value, "$", "bigint").between(-2**31, 2**31 - 1)
-    return (kind != "VOID") & ~((kind == "BIGINT") & fits)
+        return F.try_variant_get(root, at, "struct<>").isNotNull() | F.try_variant_get(root, at, "array<struct<>>").isNotNull()
+    kind = F.schema_of_variant(F.try_variant_get(root, at, "variant"))
+    return F.when(kind == "BIGINT", F.try_variant_get(root, at, "int").isNull()).otherwise(kind != "VOID")
 
 
 def departures(root: Column, declared: DataType, path: str = "", at: str = "$") -> Column:
@@ -37,29 +36,33 @@ def departures(root: Column, declared: DataType, path: str = "", at: str = "$")
 
     The walk follows the declared type: ``unknown`` is a field that an object should not have,
     ``type`` a value of another kind. Nothing below either is looked at, and null always fits.
+
+    A value is taken as the kind that it should be, which gives null for any other. This costs far
+    less than naming its kind, for which Spark works out the schema of everything below it.
     """
-    value, below = root if at == "$" else F.try_variant_get(root, at, "variant"), f"{path}." if path else ""
+    below = f"{path}." if path else ""
     none, wrong = F.array().cast(_PROBLEMS), F.array(_problem(F.lit(path), WRONG_TYPE))
     if isinstance(declared, StructType):
         inner = {f.name: f.dataType for f in declared.fields}
-        more = F.array_except(F.map_keys(value.cast("map<string,variant>")), F.array(*map(F.lit, inner)))
+        names = F.map_keys(F.try_variant_get(root, at, "map<string,struct<>>"))  # leaves the values where they are
+        more = F.filter(names, lambda name: ~name.isin(*inner))
         deep = {name: kind for name, kind in inner.items() if isinstance(kind, (StructType, ArrayType, MapType))}
-        leaves = [F.when(_wrong_leaf(F.try_variant_get(root, f"{at}.{name}", "variant"), kind),
-                         _problem(F.lit(below + name), WRONG_TYPE)) for name, kind in inner.items() if name not in deep]
+        leaves = [F.when(_wrong_leaf(root, f"{at}.{name}", kind), _problem(F.lit(below + name), WRONG_TYPE))
+                  for name, kind in inner.items() if name not in deep]
         inside = F.concat(F.transform(more, lambda name: _problem(F.concat(F.lit(below), name), UNKNOWN)),
                           F.array_compact(F.array(*leaves)).cast(_PROBLEMS),
                           *[departures(root, kind, below + name, f"{at}.{name}") for name, kind in deep.items()])
     elif isinstance(declared, ArrayType):
-        inside = F.flatten(F.transform(value.cast("array<variant>"),
+        inside = F.flatten(F.transform(F.try_variant_get(root, at, "array<variant>"),
                                        lambda item: departures(item, declared.elementType, f"{path}[]")))
     elif isinstance(declared, MapType):
-        nested = F.filter(F.map_entries(value.cast("map<string,variant>")), lambda e: _wrong_leaf(e["value"], declared.valueType))
+        nested = F.filter(F.map_entries(F.try_variant_get(root, at, "map<string,variant>")),
+                          lambda e: _wrong_leaf(e["value"], "$", declared.valueType))
         inside = F.transform(nested, lambda e: _problem(F.concat(F.lit(below), e["key"]), WRONG_TYPE))
     else:
-        return F.when(_wrong_leaf(value, declared), wrong).otherwise(none)
-    kind = "ARRAY" if isinstance(declared, ArrayType) else "OBJECT"
-    return F.when(F.schema_of_variant(value).startswith(kind), inside).when(
-        F.schema_of_variant(value) != "VOID", wrong).otherwise(none)
+        return F.when(_wrong_leaf(root, at, declared), wrong).otherwise(none)
+    value = F.try_variant_get(root, at, "variant")
+    return F.coalesce(inside, F.when(value.isNotNull() & ~F.is_variant_null(value), wrong), none)
 
 
 def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

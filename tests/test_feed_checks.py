@@ -7,9 +7,10 @@ import json
 from collections import defaultdict
 
 import pytest
-from pyspark.sql.types import ArrayType, IntegerType, MapType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType, StructType
 
-from formtable.plans.feed_checks import fetch_coverage_gaps, schema_drift, uncovered
+from formtable.plans.feed_checks import departures, fetch_coverage_gaps, schema_drift, uncovered
 from formtable.plans.feed_checks_sql import FETCH_COVERAGE_GAPS_SQL
 from formtable.sources.feed_schema import feed_schema
 from tests.compare import assert_same, duck
@@ -86,6 +87,14 @@ def test_planted_faults(spark, tmp_path):
         ("matches", "type"), ("filters.b", "type"), ("x", "unknown"), ("matches[].referees[].name", "type"), ("filters", "type")}
 
 
+def test_the_schema_below_a_value_is_not_worked_out(spark):
+    declared = StructType().add("a", ArrayType(StructType().add("b", "string"))).add("c", MapType(StringType(), StringType()))
+    found = spark.sql("select parse_json('{\"a\":[{\"b\":[1]},{\"b\":2,\"d\":{}}],\"c\":null}') as v from range(1)").select(
+        departures(F.col("v"), declared))
+    assert "schemaofvariant" not in found._jdf.queryExecution().analyzed().toString().lower().replace("_", "")
+    assert sorted(map(tuple, found.first()[0])) == [("a[].b", "type"), ("a[].d", "unknown")]
+
+
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
 def test_gaps_match_reference_sql(spark, request, which):
     tables_dir = request.getfixturevalue(which)
